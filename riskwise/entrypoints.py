@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskwise.operators import fraud
+from riskwise.operators import chargebacks, fraud
 from riskwise.sources.tables import Tables
 
 
@@ -72,3 +72,77 @@ def fraud_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_user_txn_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.approx_user_txn_distinct_counts(stg_transactions(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- chargebacks
+
+def _cb_staged(spark: SparkSession, data_dir: str):
+    t = Tables(spark, data_dir)
+    return chargebacks.stg_chargebacks(t.chargebacks), chargebacks.stg_payments(t.payments)
+
+
+def stg_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chargebacks.stg_payments(Tables(spark, data_dir).payments)
+
+
+def stg_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chargebacks.stg_chargebacks(Tables(spark, data_dir).chargebacks)
+
+
+def fct_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    cb, pay = _cb_staged(spark, data_dir)
+    return chargebacks.fct_chargebacks(cb, pay)
+
+
+def chargeback_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    cb, pay = _cb_staged(spark, data_dir)
+    return chargebacks.chargeback_daily_summary(chargebacks.fct_chargebacks(cb, pay), pay)
+
+
+def chargeback_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chargebacks.chargeback_rolling(chargeback_daily_summary(spark, data_dir))
+
+
+def chargeback_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chargebacks.chargeback_by_dimension(fct_chargebacks(spark, data_dir))
+
+
+def chargeback_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return chargebacks.chargeback_kpis(t.payments, t.chargebacks)
+
+
+def chargeback_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return chargebacks.chargeback_targets(t.payments, t.chargebacks)
+
+
+def chargeback_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return chargebacks.chargeback_trend(t.payments, t.chargebacks)
+
+
+def chargeback_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return chargebacks.chargeback_daily_metrics(t.payments, t.chargebacks)
+
+
+def chargeback_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chargebacks.chargeback_by_category(Tables(spark, data_dir).chargebacks)
+
+
+def chargeback_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return chargebacks.chargeback_rate_by_country(t.payments, t.chargebacks)
+
+
+def chargeback_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chargebacks.chargeback_by_payment_method(Tables(spark, data_dir).chargebacks)
+
+
+def recent_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chargebacks.recent_chargebacks(Tables(spark, data_dir).chargebacks)
+
+
+def classify_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chargebacks.classify_reason_codes(Tables(spark, data_dir).chargebacks)

@@ -22,6 +22,13 @@ def _raw(name: str) -> str:
     return (_DIR / f"{name}.sql").read_text()
 
 
+def _body(name: str) -> str:
+    lines = _raw(name).strip().splitlines()
+    if lines and lines[0].startswith("-- uses:"):
+        lines = lines[1:]
+    return "\n".join(lines).strip().rstrip(";")
+
+
 def _uses(text: str) -> list[str]:
     first = text.lstrip().splitlines()[0] if text.strip() else ""
     if first.startswith("-- uses:"):
@@ -42,10 +49,10 @@ def statement(name: str) -> str:
 
     visit(name)
     deps = order[:-1]
-    body = _raw(name).strip().rstrip(";")
+    body = _body(name)
     if not deps:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_raw(d).strip().rstrip(';')}\n)" for d in deps)
+    ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
     if body.upper().startswith("WITH "):
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
