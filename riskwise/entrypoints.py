@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskwise.operators import chargebacks, fraud
+from riskwise.operators import chargebacks, fraud, funnel
 from riskwise.sources.tables import Tables
 
 
@@ -146,3 +146,61 @@ def recent_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return chargebacks.classify_reason_codes(Tables(spark, data_dir).chargebacks)
+
+
+# --------------------------------------------------------------------------- email funnel
+
+def _funnel_inputs(spark: SparkSession, data_dir: str):
+    t = Tables(spark, data_dir)
+    return t.funnel_users, t.email_events, t.conversions
+
+
+def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.funnel_counts(*_funnel_inputs(spark, data_dir))
+
+
+def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.funnel_conversion(funnel_counts(spark, data_dir))
+
+
+def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.funnel_dropoff(funnel_conversion(spark, data_dir))
+
+
+def user_max_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.user_max_stage(*_funnel_inputs(spark, data_dir))
+
+
+def cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.cohort_conversion(user_max_stage(spark, data_dir))
+
+
+def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.cohort_matrix(cohort_conversion(spark, data_dir))
+
+
+def ab_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.ab_results(user_max_stage(spark, data_dir))
+
+
+def ab_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.ab_significance(ab_results(spark, data_dir))
+
+
+def segment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.segment_conversion(user_max_stage(spark, data_dir))
+
+
+def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.revenue_by_plan(Tables(spark, data_dir).conversions)
+
+
+def revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return funnel.revenue_by_source(t.conversions, t.funnel_users)
+
+
+def funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = user_max_stage(spark, data_dir)
+    return funnel.funnel_summary(funnel.segment_conversion(staged), funnel.ab_results(staged),
+                                 Tables(spark, data_dir).conversions)
