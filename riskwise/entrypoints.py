@@ -8,8 +8,11 @@ themselves live in ``riskwise.operators`` and take DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskwise.operators import chargebacks, fraud, funnel
+from riskwise.operators import chargebacks, fraud, funnel, model, signups
+from riskwise.plans import signup_model
+from riskwise.session import warehouse_root
 from riskwise.sources.tables import Tables
 
 
@@ -204,3 +207,130 @@ def funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = user_max_stage(spark, data_dir)
     return funnel.funnel_summary(funnel.segment_conversion(staged), funnel.ab_results(staged),
                                  Tables(spark, data_dir).conversions)
+
+
+# --------------------------------------------------------------------------- signup fraud
+
+def _jobs_root(spark: SparkSession) -> str:
+    return warehouse_root(spark) + "/riskwise"
+
+
+def _model_registry(spark: SparkSession) -> str:
+    return _jobs_root(spark) + "/signup_models"
+
+
+def prepare_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.prepare_signups(Tables(spark, data_dir).signups)
+
+
+def email_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.email_features(prepare_signups(spark, data_dir))
+
+
+def behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.behavior_features(prepare_signups(spark, data_dir))
+
+
+def device_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.device_features(prepare_signups(spark, data_dir))
+
+
+def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.temporal_features(prepare_signups(spark, data_dir))
+
+
+def geo_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.geo_features(prepare_signups(spark, data_dir))
+
+
+def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.velocity_features(prepare_signups(spark, data_dir))
+
+
+def composite_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.composite_risk_scores(prepare_signups(spark, data_dir))
+
+
+def signup_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.signup_features(prepare_signups(spark, data_dir))
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.feature_correlations(signup_features(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.stratified_split(prepare_signups(spark, data_dir))
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepared = prepare_signups(spark, data_dir)
+    return model.class_weights(model.stratified_split(prepared), prepared)
+
+
+def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.rule_score(prepare_signups(spark, data_dir))
+
+
+def risk_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.risk_decision(rule_score(spark, data_dir))
+
+
+def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.risk_flags(prepare_signups(spark, data_dir))
+
+
+def risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.risk_breakdown(prepare_signups(spark, data_dir))
+
+
+def _rule_scored_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepared = prepare_signups(spark, data_dir).filter(F.col("is_fraud").isNotNull())
+    return prepared.select(
+        "user_id", (signups.rule_points(prepared) / F.lit(100.0)).alias("score"),
+        F.col("is_fraud").cast("int").alias("label"))
+
+
+def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.confusion_metrics(_rule_scored_labelled(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.roc_auc(_rule_scored_labelled(spark, data_dir))
+
+
+def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.average_precision(_rule_scored_labelled(spark, data_dir))
+
+
+def optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.optimal_threshold(average_precision(spark, data_dir))
+
+
+def train_signup_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signup_model.train_signup_fraud_model(
+        Tables(spark, data_dir).signups, _jobs_root(spark), _model_registry(spark))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    registry = _model_registry(spark)
+    if model.newest_model(spark, registry) is None:
+        train_signup_fraud_model(spark, data_dir)
+    version = model.newest_model(spark, registry)[0]
+    from pyspark.ml import PipelineModel
+
+    parts = [model.feature_importances(PipelineModel.load(f"{registry}/{version}/{name}"), name, spark)
+             for name in signup_model.MODEL_SETTINGS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def score_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signup_model.score_with_model(prepare_signups(spark, data_dir), _model_registry(spark))
+
+
+def score_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signup_model.run_scoring_job(Tables(spark, data_dir).signups, _jobs_root(spark),
+                                        _model_registry(spark))
