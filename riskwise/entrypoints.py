@@ -7,11 +7,14 @@ themselves live in ``riskwise.operators`` and take DataFrames.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwise.operators import chargebacks, fraud, funnel, model, signups
-from riskwise.plans import signup_model
+from riskwise.operators import (activity, chargebacks, fraud, funnel, maintenance, model, signups,
+                                sync)
+from riskwise.plans import activity_jobs, signup_model
 from riskwise.session import warehouse_root
 from riskwise.sources.tables import Tables
 
@@ -334,3 +337,103 @@ def score_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return signup_model.run_scoring_job(Tables(spark, data_dir).signups, _jobs_root(spark),
                                         _model_registry(spark))
+
+
+# --------------------------------------------------------------------------- activity log
+
+def _fresh_root(spark: SparkSession, job: str) -> str:
+    """A new target root for one run of a stateful job."""
+    return f"{_jobs_root(spark)}/runs/{job}-{uuid.uuid4().hex}"
+
+
+def event_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.event_counts_daily(Tables(spark, data_dir).activity_logs)
+
+
+def user_activity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_activity_funnel(Tables(spark, data_dir).activity_logs)
+
+
+def events_by_property(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.events_by_property(Tables(spark, data_dir).activity_logs)
+
+
+def fill_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.fill_date_gaps(Tables(spark, data_dir).activity_logs)
+
+
+def next_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.next_start_date(Tables(spark, data_dir).activity_logs)
+
+
+def sync_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sync.sync_state(Tables(spark, data_dir).sync_control)
+
+
+def pending_sync_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sync.pending_sync_dates(Tables(spark, data_dir).sync_control)
+
+
+def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sync.incremental_extract(t.activity_logs, t.sync_control)
+
+
+def sync_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sync.sync_progress(t.activity_logs, t.sync_control)
+
+
+def sync_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sync.sync_health(Tables(spark, data_dir).sync_control)
+
+
+def sync_activity_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity_jobs.sync_activity_logs(t.activity_logs, t.sync_control,
+                                            _fresh_root(spark, "sync_activity_logs"))
+
+
+def sync_activity_logs_to_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity_jobs.sync_to_event_store(t.activity_logs, t.sync_control,
+                                             _fresh_root(spark, "event_store"))
+
+
+def upsert_activity_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_jobs.upsert_activity_logs(Tables(spark, data_dir).activity_logs,
+                                              _fresh_root(spark, "upsert_activity_logs"))
+
+
+def insert_missing_activity_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    target = maintenance.earliest_synced_versions(t.activity_logs, t.sync_control)
+    return maintenance.insert_missing(target, t.activity_logs)
+
+
+def _backfill_inputs(spark: SparkSession, data_dir: str):
+    t = Tables(spark, data_dir)
+    return maintenance.synced_copy(t.activity_logs, t.sync_control), t.activity_logs
+
+
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.backfill_plan(*_backfill_inputs(spark, data_dir))
+
+
+def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.backfill_range(*_backfill_inputs(spark, data_dir))
+
+
+def managed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity_jobs.managed_backfill(t.activity_logs, t.sync_control,
+                                          _fresh_root(spark, "managed_backfill"))
+
+
+def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    root = _fresh_root(spark, "backfill_history")
+    activity_jobs.managed_backfill(t.activity_logs, t.sync_control, root)
+    activity_jobs.managed_backfill(t.activity_logs, t.sync_control, root, start="2024-12-01",
+                                   end="2024-12-14", chunk_days=5)
+    return activity_jobs.backfill_history(activity_jobs.read_backfill_log(spark, root))
