@@ -12,9 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwise.operators import (activity, chargebacks, fraud, funnel, maintenance, model, signups,
-                                sync)
-from riskwise.plans import activity_jobs, signup_model
+from riskwise.operators import (activity, chargebacks, fraud, funnel, lineage, maintenance,
+                                mart_tests, model, quality, signups, sync)
+from riskwise.plans import activity_jobs, quality_jobs, signup_model, warehouse_builds
 from riskwise.session import warehouse_root
 from riskwise.sources.tables import Tables
 
@@ -437,3 +437,112 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     activity_jobs.managed_backfill(t.activity_logs, t.sync_control, root, start="2024-12-01",
                                    end="2024-12-14", chunk_days=5)
     return activity_jobs.backfill_history(activity_jobs.read_backfill_log(spark, root))
+
+
+# --------------------------------------------------------------------------- quality
+
+def _quality_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, data_dir)
+    return {"fraud_transactions": t.fraud_transactions, "fraud_users": t.fraud_users,
+            "activity_logs": t.activity_logs}
+
+
+def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_schema(Tables(spark, data_dir).fraud_transactions)
+
+
+def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.check_freshness([("fraud_transactions", t.fraud_transactions, 24),
+                                    ("activity_logs", t.activity_logs, 6)])
+
+
+def check_null_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_null_pct(Tables(spark, data_dir).fraud_transactions)
+
+
+def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_range(Tables(spark, data_dir).fraud_transactions)
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(Tables(spark, data_dir).fraud_transactions)
+
+
+def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_duplicates(Tables(spark, data_dir).fraud_transactions)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(Tables(spark, data_dir).fraud_transactions)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_not_null(Tables(spark, data_dir).fraud_users)
+
+
+def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.check_references(t.fraud_transactions, t.fraud_users)
+
+
+def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_jobs.run_quality_suite(_quality_tables(spark, data_dir),
+                                          _fresh_root(spark, "data_quality_checks"))
+
+
+def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_summary(quality.quality_suite(_quality_tables(spark, data_dir)))
+
+
+def fraud_mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns, users, devs, labels = _fraud_inputs(spark, data_dir)
+    signals = fraud.user_risk_signals(users, txns, devs, labels)
+    dims = fraud.dim_users(signals)
+    models = {"stg_transactions": txns, "stg_users": users, "stg_devices": devs,
+              "stg_fraud_labels": labels, "dim_users": dims,
+              "dim_devices": fraud.dim_devices(devs, txns, labels),
+              "fct_transactions": fraud.fct_transactions(fraud.txn_features(txns), signals, labels),
+              "fct_fraud_events": fraud.fct_fraud_events(labels, txns, users)}
+    return mart_tests.run_declared_tests(models)
+
+
+# --------------------------------------------------------------------------- warehouse builds
+
+def build_fraud_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse_builds.build_fraud_marts(spark, data_dir, _fresh_root(spark, "fraud_marts"))
+
+
+def build_chargeback_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse_builds.build_chargeback_marts(spark, data_dir, _fresh_root(spark, "chargeback_marts"))
+
+
+def email_funnel_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse_builds.email_funnel_study(spark, data_dir, _fresh_root(spark, "email_funnel_study"))
+
+
+def _recent(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, data_dir)
+    return lineage.recent_transaction_tables(t.fraud_transactions, t.fraud_users)
+
+
+def stage_recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _recent(spark, data_dir)["stage_recent_transactions"]
+
+
+def value_tier_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _recent(spark, data_dir)["value_tier_facts"]
+
+
+def daily_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _recent(spark, data_dir)["daily_transaction_summary"]
+
+
+def lineage_enabled_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse_builds.lineage_enabled_etl(spark, data_dir, _fresh_root(spark, "lineage_etl"))
+
+
+def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _fresh_root(spark, "table_lineage")
+    warehouse_builds.lineage_enabled_etl(spark, data_dir, root)
+    return lineage.table_lineage(warehouse_builds.read_lineage_log(spark, root))
