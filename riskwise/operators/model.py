@@ -231,6 +231,15 @@ def version_stamp(now: _dt.datetime | None = None) -> str:
     return now.strftime("%Y%m%d_%H%M%S_%f")
 
 
+def newest_model_if_any(registry: str | None):
+    """Like :func:`newest_model` on the active session; None without a registry."""
+    if registry is None:
+        return None
+    from pyspark.sql import SparkSession
+
+    return newest_model(SparkSession.getActiveSession(), registry)
+
+
 def newest_model(spark, registry: str):
     """(version, model name, fitted pipeline) of the newest complete version, or None."""
     from pyspark.ml import PipelineModel
