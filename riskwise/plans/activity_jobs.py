@@ -35,8 +35,8 @@ def _ledger(raw_ledger: DataFrame, root: str) -> DataFrame:
     path = f"{root}/ledger"
     if not exists(spark, path):
         return raw_ledger
-    appended = spark.read.schema(schemas.SYNC_CONTROL).parquet(path)
-    return raw_ledger.unionByName(appended)
+    appended = spark.read.parquet(path).select(*[f.name for f in schemas.SYNC_CONTROL.fields])
+    return raw_ledger.unionByName(appended.to(schemas.SYNC_CONTROL))
 
 
 def _load_once(rows: DataFrame, batch_path: str, ledger_rows: DataFrame, ledger_path: str,
