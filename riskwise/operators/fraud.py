@@ -310,7 +310,10 @@ def fct_fraud_events(stg_labels: DataFrame, stg_txns: DataFrame, stg_usrs: DataF
     Labels are few; the transaction side is reduced to the columns needed and
     joined on ``transaction_id`` (a transaction loaded twice gives two rows).
     """
-    txn = stg_txns.select(
+    # only transactions that carry a label can match; the semi-join on the
+    # label ids (broadcast while they are few) keeps the rest off the shuffle
+    label_ids = stg_labels.select("transaction_id").filter(F.col("transaction_id").isNotNull()).distinct()
+    txn = stg_txns.join(label_ids, "transaction_id", "left_semi").select(
         F.col("transaction_id").alias("_tid"), F.col("amount").alias("transaction_amount"),
         "currency", "payment_method", "country_code", F.col("created_at").alias("transaction_at"))
     usr = stg_usrs.select(F.col("user_id").alias("_uid"), "account_status", "is_verified",
@@ -351,11 +354,13 @@ def fraud_kpis(fct: DataFrame) -> DataFrame:
     )
 
 
-def approx_user_txn_distinct_counts(stg_txns: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_user_txn_distinct_counts(stg_txns: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per user: exact row count, HyperLogLog++ distinct countries and devices.
 
     Sketches merge map-side, so a user holding a large share of the rows costs
-    no more shuffle than any other user.
+    no more shuffle than any other user.  ``rsd`` 0.02 gives 4,096 registers
+    per sketch; below about 10,000 distinct values HyperLogLog++ counts with
+    its linear-counting estimate, whose error stays far inside 5%.
     """
     return (stg_txns.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_transactions"),

@@ -25,9 +25,15 @@ class ConflictingKeysError(ValueError):
 
 
 def conflicting_keys(batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys held by more than one distinct row in ``batch``."""
-    return (batch.groupBy(*keys).agg(F.count_distinct(F.struct(*batch.columns)).alias("versions"))
-            .filter(F.col("versions") > 1))
+    """Keys held by more than one distinct row in ``batch``.
+
+    Rows are compared by a 64-bit hash of all columns, so the check shuffles
+    only the keys and one long per row.
+    """
+    h = F.xxhash64(*[F.col(c) for c in batch.columns])
+    return (batch.select(*keys, h.alias("_h")).groupBy(*keys)
+            .agg(F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
+            .filter(F.col("_lo") != F.col("_hi")))
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from riskwise.functions import count_where, ratio
 from riskwise.operators.signups import FEATURES
 
-SCORE_BUCKETS = 1024
+SCORE_BUCKETS = 65536
 SPLIT_BUCKETS = 4096
 DEFAULT_SEED = 42
 TEST_SHARE = 0.2
@@ -88,14 +88,26 @@ def confusion_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
                       zero_div(2 * tp, 2 * tp + fp + fn).alias("f1"), "total_rows", "fraud_rows")
 
 
+def score_bucket(score: Column) -> Column:
+    """Order-preserving bucket of a probability score in ``[0, SCORE_BUCKETS)``.
+
+    Scores are stretched on the logit scale (``0.5 + atan(logit(s) / 4) / pi``)
+    before the equal-width cut, so probabilities crowded near 0 or 1 still
+    spread over many buckets; 0 and 1 land in the first and last bucket.
+    """
+    s = F.least(F.greatest(score.cast("double"), F.lit(0.0)), F.lit(1.0))
+    logit = F.log(s / (F.lit(1.0) - s))
+    stretched = (F.when(s <= 0, F.lit(0.0)).when(s >= 1, F.lit(1.0))
+                 .otherwise(F.lit(0.5) + F.atan(logit / 4.0) / F.lit(3.141592653589793)))
+    return F.least(F.floor(stretched * SCORE_BUCKETS), F.lit(SCORE_BUCKETS - 1)).cast("int")
+
+
 def _score_table(scored: DataFrame) -> DataFrame:
     """Per distinct score: positives, negatives, and cumulative counts of rows
     with a strictly higher score (``pos_above``, ``neg_above``)."""
     by_score = scored.groupBy("score").agg(count_where(F.col("label") == 1).alias("pos"),
                                            count_where(F.col("label") == 0).alias("neg"))
-    bucket = F.least(F.greatest(F.floor(F.col("score") * SCORE_BUCKETS), F.lit(0)),
-                     F.lit(SCORE_BUCKETS - 1)).cast("int")
-    by_score = by_score.withColumn("_b", bucket)
+    by_score = by_score.withColumn("_b", score_bucket(F.col("score")))
     totals = by_score.groupBy("_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     # at most SCORE_BUCKETS rows: a global window and a broadcast are safe
     down = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
