@@ -222,40 +222,46 @@ def _model_registry(spark: SparkSession) -> str:
     return _jobs_root(spark) + "/signup_models"
 
 
-def prepare_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return signups.prepare_signups(Tables(spark, data_dir).signups)
 
 
+def prepare_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid signups; rejected rows and their reasons go to a quarantine table."""
+    return signup_model.prepare_with_quarantine(Tables(spark, data_dir).signups,
+                                                _fresh_root(spark, "prepare_signups"))
+
+
 def email_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signups.email_features(prepare_signups(spark, data_dir))
+    return signups.email_features(_prepared(spark, data_dir))
 
 
 def behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signups.behavior_features(prepare_signups(spark, data_dir))
+    return signups.behavior_features(_prepared(spark, data_dir))
 
 
 def device_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signups.device_features(prepare_signups(spark, data_dir))
+    return signups.device_features(_prepared(spark, data_dir))
 
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signups.temporal_features(prepare_signups(spark, data_dir))
+    return signups.temporal_features(_prepared(spark, data_dir))
 
 
 def geo_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signups.geo_features(prepare_signups(spark, data_dir))
+    return signups.geo_features(_prepared(spark, data_dir))
 
 
 def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signups.velocity_features(prepare_signups(spark, data_dir))
+    return signups.velocity_features(_prepared(spark, data_dir))
 
 
 def composite_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signups.composite_risk_scores(prepare_signups(spark, data_dir))
+    return signups.composite_risk_scores(_prepared(spark, data_dir))
 
 
 def signup_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signups.signup_features(prepare_signups(spark, data_dir))
+    return signups.signup_features(_prepared(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,16 +269,16 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.stratified_split(prepare_signups(spark, data_dir))
+    return model.stratified_split(_prepared(spark, data_dir))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = prepare_signups(spark, data_dir)
+    prepared = _prepared(spark, data_dir)
     return model.class_weights(model.stratified_split(prepared), prepared)
 
 
 def rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signups.rule_score(prepare_signups(spark, data_dir))
+    return signups.rule_score(_prepared(spark, data_dir))
 
 
 def risk_decision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,15 +286,15 @@ def risk_decision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signups.risk_flags(prepare_signups(spark, data_dir))
+    return signups.risk_flags(_prepared(spark, data_dir))
 
 
 def risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signups.risk_breakdown(prepare_signups(spark, data_dir))
+    return signups.risk_breakdown(_prepared(spark, data_dir))
 
 
 def _rule_scored_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = prepare_signups(spark, data_dir).filter(F.col("is_fraud").isNotNull())
+    prepared = _prepared(spark, data_dir).filter(F.col("is_fraud").isNotNull())
     return prepared.select(
         "user_id", (signups.rule_points(prepared) / F.lit(100.0)).alias("score"),
         F.col("is_fraud").cast("int").alias("label"))
@@ -331,7 +337,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signup_model.score_with_model(prepare_signups(spark, data_dir), _model_registry(spark))
+    return signup_model.score_with_model(_prepared(spark, data_dir), _model_registry(spark))
 
 
 def score_signups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,13 +62,20 @@ def user_activity_funnel(logs: DataFrame, as_of=DEFAULT_AS_OF, k: int = 100, day
 
 
 def json_member_text(col, key: str):
-    """Text of a top-level JSON object member (numbers as written).
+    """Text of a top-level JSON object member, numbers as written.
 
     The whole document is parsed, so truncated or invalid JSON gives NULL
-    even when the member appears before the damage.
+    even when the member appears before the damage.  The parser prints
+    numbers in a normal form (``12.50`` becomes ``12.5``), so for a number
+    the token is taken from the raw text when it denotes the same value.
     """
+    import re
+
     schema = T.StructType([T.StructField(key, T.StringType(), True)])
-    return F.from_json(col, schema, {"mode": "PERMISSIVE"})[key]
+    parsed = F.from_json(col, schema, {"mode": "PERMISSIVE"})[key]
+    token = F.regexp_extract(col, r'"' + re.escape(key) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = token.try_cast("double") == parsed.try_cast("double")
+    return F.when(parsed.rlike(r"^-?[0-9]") & F.coalesce(same, F.lit(False)), token).otherwise(parsed)
 
 
 def events_by_property(logs: DataFrame, key: str = "source", as_of=DEFAULT_AS_OF) -> DataFrame:

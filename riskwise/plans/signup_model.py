@@ -20,6 +20,12 @@ METRIC_COLUMNS = ["model", "auc", "average_precision", "precision", "recall", "f
                   "fn", "optimal_threshold", "test_rows", "fraud_rows", "is_best"]
 
 
+def prepare_with_quarantine(raw_signups: DataFrame, out_root: str) -> DataFrame:
+    """Publish rejected rows with their reasons, then return the valid rows."""
+    publish_table(S.rejected_signups(raw_signups), out_root, "signup_quarantine")
+    return S.prepare_signups(raw_signups)
+
+
 def evaluate(scored: DataFrame) -> dict:
     """Hold-out metrics of ``(score, label)`` rows as plain Python values."""
     auc = M.roc_auc(scored).first()
