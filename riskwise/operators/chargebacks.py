@@ -342,8 +342,12 @@ def chargeback_by_category(chargebacks: DataFrame) -> DataFrame:
             .filter(F.col("reason_category").isNotNull()))
 
 
-def chargeback_rate_by_country(payments: DataFrame, chargebacks: DataFrame, k: int = 10) -> DataFrame:
-    """Top k countries by chargebacks per hundred payments (ties by country)."""
+def chargeback_rate_by_country(payments: DataFrame, chargebacks: DataFrame, k: int = 10,
+                               by: str = "rate") -> DataFrame:
+    """Top k countries by chargebacks per hundred payments, or by chargeback
+    count with ``by="count"`` (ties by country)."""
+    if by not in ("rate", "count"):
+        raise ValueError("by must be 'rate' or 'count'")
     pay = (payments.filter(F.col("country").isNotNull())
            .groupBy("country").agg(F.count(F.lit(1)).alias("transactions")))
     cb = (chargebacks.filter(F.col("country").isNotNull())
@@ -352,8 +356,9 @@ def chargeback_rate_by_country(payments: DataFrame, chargebacks: DataFrame, k: i
         "country", "transactions",
         F.coalesce("chargebacks", F.lit(0).cast("bigint")).alias("chargebacks"))
     j = j.select("*", (F.lit(100.0) * F.col("chargebacks") / F.col("transactions")).alias("rate"))
-    top = j.orderBy(F.desc("rate"), F.asc("country")).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("rate"), F.asc("country")))
+    order = [F.desc("rate" if by == "rate" else "chargebacks"), F.asc("country")]
+    top = j.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order))
     return top.select(rank.cast("int").alias("rank"), "country", "transactions", "chargebacks", "rate")
 
 

@@ -109,12 +109,16 @@ def txn_features(stg_txns: DataFrame) -> DataFrame:
 
 
 def user_txn_stats(stg_txns: DataFrame) -> DataFrame:
-    """Per user: counts, amounts and distinct raw countries and devices."""
+    """Per user: counts, amount sum / mean / max, first and last time, and
+    distinct raw countries and devices."""
     return (stg_txns.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         count_where(F.col("is_successful")).alias("successful_transactions"),
         F.sum("amount").alias("total_amount"),
         F.avg(F.col("amount").cast("double")).alias("avg_amount"),
+        F.max("amount").alias("max_amount"),
+        F.min("created_at").alias("first_transaction_at"),
+        F.max("created_at").alias("last_transaction_at"),
         F.count_distinct("country_code").alias("unique_countries"),
         F.count_distinct("device_id").alias("unique_devices"),
     ))

@@ -166,6 +166,15 @@ def optimal_threshold(curve: DataFrame) -> DataFrame:
     return best.select("b.threshold", "b.precision", "b.recall", "b.f1").filter(F.col("threshold").isNotNull())
 
 
+def compare_models(metrics: DataFrame, order: list[str]) -> DataFrame:
+    """Mark the model with the highest AUC as best; on a tie the later model
+    in ``order`` wins (e.g. ``["model_a", "model_b"]`` prefers model_b)."""
+    pos = F.array_position(F.array(*[F.lit(m) for m in order]), F.col("model"))
+    # one row per model: a window over the whole table is small
+    best = F.max_by("model", F.struct(F.coalesce("auc", F.lit(-1.0)), pos)).over(Window.partitionBy(F.lit(1)))
+    return metrics.withColumn("is_best", F.col("model") == best)
+
+
 def feature_correlations(features: DataFrame, k: int = 15, label: str = "is_fraud",
                          names: list[str] = FEATURES) -> DataFrame:
     """Pearson correlation of each feature with the label; top k by magnitude.

@@ -101,3 +101,18 @@ def sync_health(ledger: DataFrame, as_of="2024-12-01 00:00:00", max_hours: int =
                         & (F.col("synced_at") < F.timestamp_add("HOUR", F.lit(-max_hours), now)))
     return stalled.select("table_name", "sync_date", "last_max_id", "synced_at",
                           hours_between(F.col("synced_at"), now).alias("hours_stalled"))
+
+
+def recent_sync_activity(ledger: DataFrame, as_of="2024-12-01 00:00:00", days: int = 7) -> DataFrame:
+    """Ledger rows per table and day synced in the last ``days`` days."""
+    now = ts(as_of)
+    recent = ledger.filter((F.col("synced_at") >= F.timestamp_add("DAY", F.lit(-days), now))
+                           & (F.col("synced_at") < now))
+    return recent.groupBy("table_name", F.to_date("synced_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("ledger_rows"), F.count_if("is_finished").alias("finished_rows"),
+        F.max("last_max_id").alias("max_id"))
+
+
+def latest_sync_entries(ledger: DataFrame, n: int = 10) -> DataFrame:
+    """The newest ``n`` ledger rows (ties by table and day)."""
+    return ledger.orderBy(F.desc("synced_at"), F.asc("table_name"), F.desc("sync_date")).limit(n)

@@ -18,7 +18,8 @@ from riskwise.operators import maintenance as MT
 from riskwise.operators import sync as SY
 from riskwise.operators.activity import LOG_COLUMNS
 from riskwise.sources import schemas
-from riskwise.sources.sinks import exists, publish_table, published_or_empty, read_published
+from riskwise.sources.sinks import (exists, publish_table, published_or_empty, read_published,
+                                    write_event_log)
 
 BACKFILL_LOG_SCHEMA = ("run_id string, table_name string, chunk_no int, chunk_start date, "
                        "chunk_end date, rows_deleted bigint, rows_loaded bigint, status string, "
@@ -93,9 +94,9 @@ def sync_to_event_store(logs: DataFrame, raw_ledger: DataFrame, root: str, start
     rows = SY.incremental_extract(logs, ledger, start, as_of, revisit=True)
     progress = SY.sync_progress(logs, ledger, start, as_of, revisit=True)
     already = exists(spark, f"{batch}/_SUCCESS")
-    store_rows = rows.withColumn("month", F.date_format("created_at", "yyyy-MM"))
-    _load_once(store_rows, batch, progress, f"{root}/ledger/run={run}", partition_by=["month"],
-               range_cols=["created_at", "id"])
+    if not already:
+        write_event_log(rows, batch)
+    _load_once(rows, batch, progress, f"{root}/ledger/run={run}")
     if already:
         return spark.createDataFrame([], schemas.ACTIVITY_LOGS)
     return spark.read.parquet(batch).select(*LOG_COLUMNS)

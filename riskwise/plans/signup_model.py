@@ -76,15 +76,14 @@ def train_signup_fraud_model(raw_signups: DataFrame, out_root: str, registry: st
         scored = M.model_scores(fitted, test, ["user_id", F.col("is_fraud").alias("label")])
         results.append({"model": name, **evaluate(scored)})
         importances.append(M.feature_importances(fitted, name, spark))
-    best = max(results, key=lambda r: (r["auc"] if r["auc"] is not None else -1.0,
-                                       r["model"] == "model_b"))
-    for r in results:
-        r["is_best"] = r is best
-    metrics = spark.createDataFrame(
-        [tuple(r[c] for c in METRIC_COLUMNS) for r in results],
+    raw_metrics = spark.createDataFrame(
+        [tuple(r[c] for c in METRIC_COLUMNS[:-1]) for r in results],
         "model string, auc double, average_precision double, precision double, recall double, "
         "f1 double, tp bigint, fp bigint, tn bigint, fn bigint, optimal_threshold double, "
-        "test_rows bigint, fraud_rows bigint, is_best boolean")
+        "test_rows bigint, fraud_rows bigint")
+    compared = M.compare_models(raw_metrics, list(settings)).select(*METRIC_COLUMNS).collect()
+    metrics = spark.createDataFrame([tuple(r) for r in compared], raw_metrics.schema.add("is_best", "boolean"))
+    best = next(r for r in results if any(c["model"] == r["model"] and c["is_best"] for c in compared))
     reports = os.path.join(registry, version, "reports")
     metrics.coalesce(1).write.mode("overwrite").json(os.path.join(reports, "metrics"))
     imp = importances[0]

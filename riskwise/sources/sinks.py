@@ -122,6 +122,59 @@ def published_or_empty(spark: SparkSession, root: str, name: str, schema: T.Stru
     return read_published(spark, root, name, schema)
 
 
+def rebuild_table(df: DataFrame, root: str, name: str, skip_if_empty: bool = False) -> str | None:
+    """Replace a table whole with ``df``; optionally keep the old one when ``df`` is empty."""
+    if skip_if_empty and df.isEmpty():
+        return None
+    return publish_table(df, root, name)
+
+
+def write_event_log(df: DataFrame, path: str, time_col: str = "created_at", key: str = "id",
+                    json_col: str = "properties") -> None:
+    """Append events to a store partitioned by month, ordered by (time, id) in each file.
+
+    A nested payload column is serialised to JSON text.  Rows are range
+    partitioned on (time, id), so one month is written by many tasks and
+    every file is sorted.
+    """
+    from pyspark.sql import functions as F
+
+    out = df
+    if json_col in df.columns and not isinstance(df.schema[json_col].dataType, T.StringType):
+        out = out.withColumn(json_col, F.to_json(F.col(json_col)))
+    out = out.withColumn("month", F.date_format(time_col, "yyyy-MM"))
+    (out.repartitionByRange(F.col(time_col), F.col(key)).sortWithinPartitions(time_col, key)
+     .write.mode("append").partitionBy("month").parquet(path))
+
+
+def read_jdbc_range(spark: SparkSession, url: str, table: str, id_col: str, time_col: str,
+                    day_start, day_end, after_id: int = 0, partitions: int = 8,
+                    properties: dict | None = None) -> DataFrame:
+    """Extract rows of a half-open day range above an id from a relational table.
+
+    The id range above ``after_id`` is split into ``partitions`` parallel
+    reads; the day filter and the id bound are pushed to the database.
+    """
+    opts = dict(properties or {})
+    bounds = (spark.read.jdbc(url, f"(SELECT MIN({id_col}) AS lo, MAX({id_col}) AS hi FROM {table} "
+                                   f"WHERE {id_col} > {int(after_id)}) b", properties=opts).first())
+    lo, hi = (bounds["lo"], bounds["hi"]) if bounds else (None, None)
+    where = (f"{time_col} >= '{day_start}' AND {time_col} < '{day_end}' AND {id_col} > {int(after_id)}")
+    query = f"(SELECT * FROM {table} WHERE {where}) src"
+    if lo is None:
+        return spark.read.jdbc(url, query, properties=opts)
+    return spark.read.jdbc(url, query, column=id_col, lowerBound=int(lo), upperBound=int(hi) + 1,
+                           numPartitions=partitions, properties=opts)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, schema: T.StructType | None = None,
+                batch_rows: int = 10000, properties: dict | None = None) -> None:
+    """Conform ``df`` to a declared schema and append it to a relational table."""
+    out = df.to(schema) if schema is not None else df
+    opts = {**(properties or {}), "batchsize": str(batch_rows)}
+    out.write.mode("append").jdbc(url, table, properties=opts)
+
+
 def append_rows(df: DataFrame, path: str, schema: T.StructType | None = None,
                 partition_by: list[str] | None = None) -> None:
     """Conform ``df`` to ``schema`` (if given) and append it to a Parquet table."""

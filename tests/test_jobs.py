@@ -129,3 +129,24 @@ def test_event_store_rerun_appends_nothing(spark, scratch, sf0001):
     assert activity_jobs.sync_to_event_store(t.activity_logs, t.sync_control, root).count() == 0
     months = {r[0] for r in spark.read.parquet(f"{root}/store").select("month").distinct().collect()}
     assert months and all(len(m) == 7 for m in months)
+
+
+def test_csv_reader_keeps_reason_codes_as_text(spark, scratch, sf0001):
+    from riskwise.sources.schemas import CHARGEBACKS
+    from riskwise.sources.tables import read_csv
+
+    raw = Tables(spark, sf0001).chargebacks
+    path = _root(scratch, "csv")
+    raw.write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+    back = read_csv(spark, path, CHARGEBACKS)
+    assert dict(back.dtypes)["reason_code"] == "string"
+    assert _same(back, raw)
+
+
+def test_rebuild_can_keep_the_old_table_when_empty(spark, scratch):
+    from riskwise.sources.sinks import rebuild_table
+
+    root = _root(scratch, "rebuild")
+    rebuild_table(spark.range(4), root, "t")
+    assert rebuild_table(spark.range(0), root, "t", skip_if_empty=True) is None
+    assert read_published(spark, root, "t").count() == 4

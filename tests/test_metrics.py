@@ -78,3 +78,9 @@ def test_stratified_split_shares_and_stability(spark):
         assert abs(test - 0.2 * n) <= 1 and abs(val - 0.2 * (n - test)) <= 1
     other = {r["user_id"]: r["split"] for r in M.stratified_split(df, seed=7).collect()}
     assert other != a
+
+
+def test_compare_models_prefers_later_model_on_tie(spark):
+    m = spark.createDataFrame([("model_a", 0.9), ("model_b", 0.9), ("model_c", 0.8)], "model string, auc double")
+    best = {r["model"]: r["is_best"] for r in M.compare_models(m, ["model_a", "model_b", "model_c"]).collect()}
+    assert best == {"model_a": False, "model_b": True, "model_c": False}
