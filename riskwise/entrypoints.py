@@ -552,3 +552,22 @@ def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _fresh_root(spark, "table_lineage")
     warehouse_builds.lineage_enabled_etl(spark, data_dir, root)
     return lineage.table_lineage(warehouse_builds.read_lineage_log(spark, root))
+
+
+# --------------------------------------------------------------------------- further reports
+
+def user_txn_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.user_txn_stats(stg_transactions(spark, data_dir))
+
+
+def chargeback_count_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return chargebacks.chargeback_rate_by_country(t.payments, t.chargebacks, k=5, by="count")
+
+
+def recent_sync_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sync.recent_sync_activity(Tables(spark, data_dir).sync_control)
+
+
+def latest_sync_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sync.latest_sync_entries(Tables(spark, data_dir).sync_control)

@@ -1,6 +1,5 @@
 """Laws of the table-writing jobs: reruns, batching, restarts and validation."""
 
-import datetime as dt
 import os
 import uuid
 

@@ -6,7 +6,6 @@ All emails, agents and addresses below are made up for the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskwise.operators import signups as S
 from riskwise.sources.schemas import SIGNUPS
