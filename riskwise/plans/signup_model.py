@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,14 +69,21 @@ def train_signup_fraud_model(raw_signups: DataFrame, out_root: str, registry: st
     test = data.filter(F.col("split") == "test")
 
     version = M.version_stamp()
-    results, importances = [], []
-    for name, opts in settings.items():
+
+    def fit_one(item):
+        name, opts = item
         params = M.boosted_tree_params(total_weight=total_weight, **opts)
         fitted = M.fit_boosted_trees(train, params)
         fitted.write().overwrite().save(os.path.join(registry, version, name))
         scored = M.model_scores(fitted, test, ["user_id", F.col("is_fraud").alias("label")])
-        results.append({"model": name, **evaluate(scored)})
-        importances.append(M.feature_importances(fitted, name, spark))
+        return {"model": name, **evaluate(scored)}, M.feature_importances(fitted, name, spark)
+
+    # the ensembles are independent: fit them side by side so their many
+    # small jobs share the cluster instead of queueing one model after another
+    with ThreadPoolExecutor(max_workers=len(settings)) as pool:
+        fitted_all = list(pool.map(fit_one, settings.items()))
+    results = [r for r, _ in fitted_all]
+    importances = [i for _, i in fitted_all]
     raw_metrics = spark.createDataFrame(
         [tuple(r[c] for c in METRIC_COLUMNS[:-1]) for r in results],
         "model string, auc double, average_precision double, precision double, recall double, "
