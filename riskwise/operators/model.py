@@ -111,14 +111,18 @@ def _score_table(scored: DataFrame) -> DataFrame:
     totals = by_score.groupBy("_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     # at most SCORE_BUCKETS rows: a global window and a broadcast are safe
     down = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(F.lit(1))
     offsets = totals.select("_b", F.coalesce(F.sum("_bp").over(down), F.lit(0)).alias("_op"),
-                            F.coalesce(F.sum("_bn").over(down), F.lit(0)).alias("_on"))
+                            F.coalesce(F.sum("_bn").over(down), F.lit(0)).alias("_on"),
+                            F.sum("_bp").over(everything).alias("total_pos"),
+                            F.sum("_bn").over(everything).alias("total_neg"))
     j = by_score.join(F.broadcast(offsets), "_b")
     inside = Window.partitionBy("_b").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     return j.select(
         "score", "pos", "neg",
         (F.col("_op") + F.coalesce(F.sum("pos").over(inside), F.lit(0))).alias("pos_above"),
-        (F.col("_on") + F.coalesce(F.sum("neg").over(inside), F.lit(0))).alias("neg_above"))
+        (F.col("_on") + F.coalesce(F.sum("neg").over(inside), F.lit(0))).alias("neg_above"),
+        "total_pos", "total_neg")
 
 
 def roc_auc(scored: DataFrame) -> DataFrame:
@@ -141,19 +145,16 @@ def average_precision(scored: DataFrame) -> DataFrame:
 
 
 def _ap_from_table(t: DataFrame) -> DataFrame:
-    # total positives travel as a one-row aggregate broadcast to every score
-    totals = t.agg(F.sum("pos").alias("_P")).select(F.lit(1).alias("_k"), "_P")
-    j = t.withColumn("_k", F.lit(1)).join(F.broadcast(totals), "_k")
     tp = F.col("pos_above") + F.col("pos")
     fp = F.col("neg_above") + F.col("neg")
     precision = tp.cast("double") / (tp + fp).cast("double")
-    recall = F.try_divide(tp.cast("double"), F.col("_P").cast("double"))
-    step = F.try_divide(F.col("pos").cast("double"), F.col("_P").cast("double")) * precision
-    curve = j.select(F.col("score").cast("double").alias("threshold"), precision.alias("precision"),
-                     recall.alias("recall"), step.alias("_step"))
-    ap = curve.agg(F.sum("_step").alias("average_precision")).select(F.lit(1).alias("_k"), "*")
-    return (curve.withColumn("_k", F.lit(1)).join(F.broadcast(ap), "_k")
-            .select("threshold", "precision", "recall", "average_precision"))
+    recall = F.try_divide(tp.cast("double"), F.col("total_pos").cast("double"))
+    step = F.try_divide(F.col("pos").cast("double"), F.col("total_pos").cast("double")) * precision
+    curve = t.select(F.col("score").cast("double").alias("threshold"), precision.alias("precision"),
+                     recall.alias("recall"), step.alias("_step"), F.lit(1).alias("_k"))
+    # the one-row total is broadcast back; both branches share the curve's shuffles
+    ap = curve.groupBy("_k").agg(F.sum("_step").alias("average_precision"))
+    return curve.join(F.broadcast(ap), "_k").select("threshold", "precision", "recall", "average_precision")
 
 
 def optimal_threshold(curve: DataFrame) -> DataFrame:
