@@ -39,6 +39,7 @@ def trailing_frames(df: DataFrame, key: str, time_col: str, value_col: str,
     (NULL when no non-NULL value is in the frame).  Returns the ``payload``
     columns plus ``txn_count_<suffix>`` for every frame and
     ``amount_sum_<sum_frame>``.  Rows with NULL ``time_col`` get NULL counts.
+    The input is scanned once.
     """
     for name, seconds in frames.items():
         if not 0 < seconds <= 86_400:
@@ -89,23 +90,21 @@ def trailing_frames(df: DataFrame, key: str, time_col: str, value_col: str,
                             -nonnull if is_sum else F.lit(0),
                             False, exit_day <= nxt))
 
+    # rows without a time keep only their entry event (their counts are NULL)
     exploded = (df.select(F.col(key).alias("_key"), F.inline(F.array(*events)))
-                .filter(F.col("keep") & F.col("at").isNotNull()))
+                .filter(F.col("keep") & (F.col("at").isNotNull() | F.col("own"))))
     w = (Window.partitionBy("_key", "bucket").orderBy("at")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     running = exploded.select(
-        "own", "payload",
+        "own", "payload", "at",
         *[F.sum(f"d_{n}").over(w).alias(f"txn_count_{n}") for n in names],
         F.sum("d_amt").over(w).alias("_amt"),
         F.sum("d_cnt").over(w).alias("_cnt"),
     ).filter("own")
-    out = running.select(
+    timed = F.col("at").isNotNull()
+    return running.select(
         "payload.*",
-        *[F.col(f"txn_count_{n}").cast("bigint").alias(f"txn_count_{n}") for n in names],
-        F.when(F.col("_cnt") > 0, F.col("_amt"))
+        *[F.when(timed, F.col(f"txn_count_{n}")).cast("bigint").alias(f"txn_count_{n}") for n in names],
+        F.when(timed & (F.col("_cnt") > 0), F.col("_amt"))
         .cast(df.schema[value_col].dataType).alias(f"amount_sum_{sum_frame}"),
     )
-    nulls = df.filter(t.isNull()).select(
-        *payload, *[F.lit(None).cast("bigint").alias(f"txn_count_{n}") for n in names],
-        F.lit(None).cast(df.schema[value_col].dataType).alias(f"amount_sum_{sum_frame}"))
-    return out.unionByName(nulls)

@@ -74,3 +74,16 @@ def test_frames_must_fit_in_a_day(spark, bad):
     df = spark.createDataFrame(_rows()[:2], FRAUD_TRANSACTIONS)
     with pytest.raises(ValueError):
         trailing_frames(df, "user_id", "created_at", "amount", {"x": bad}, "x", ["transaction_id"])
+
+
+def test_rows_without_time_get_null_counts(spark):
+    rows = _rows()[:3]
+    rows.append((5000, 1, 1, None, "USD", "purchase", "card", "completed", True, "1.2.3.4", "US", "X",
+                 None, None, T0))
+    df = spark.createDataFrame(rows, FRAUD_TRANSACTIONS)
+    got = {r["transaction_id"]: r for r in trailing_frames(
+        df, "user_id", "created_at", "amount", {"1h": 3600, "24h": 86400}, "24h",
+        ["transaction_id", "user_id", "created_at"]).collect()}
+    assert len(got) == 4
+    assert got[5000]["txn_count_1h"] is None and got[5000]["amount_sum_24h"] is None
+    assert got[1000]["txn_count_1h"] == 2
