@@ -37,5 +37,5 @@ def audit_export(audit: DataFrame, day, path: str | None = None) -> DataFrame:
             .orderBy("changed_at", "user_id", "field_order"))
     out = rows.select(*EXPORT_COLUMNS)
     if path is not None:
-        out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        out.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
     return out

@@ -18,8 +18,8 @@ from riskwise.operators import maintenance as MT
 from riskwise.operators import sync as SY
 from riskwise.operators.activity import LOG_COLUMNS
 from riskwise.sources import schemas
-from riskwise.sources.sinks import (exists, publish_table, published_or_empty, read_published,
-                                    write_event_log)
+from riskwise.sources.sinks import (current_version, exists, publish_table, published_or_empty, read_published,
+                                    write_event_log, write_once)
 
 BACKFILL_LOG_SCHEMA = ("run_id string, table_name string, chunk_no int, chunk_start date, "
                        "chunk_end date, rows_deleted bigint, rows_loaded bigint, status string, "
@@ -48,20 +48,11 @@ def _load_once(rows: DataFrame, batch_path: str, ledger_rows: DataFrame, ledger_
     restart after the load), in which case only missing ledger rows are
     written.
     """
-    spark = rows.sparkSession
-    loaded = False
-    if not exists(spark, f"{batch_path}/_SUCCESS"):
-        out = rows
-        if range_cols:
-            out = out.repartitionByRange(*[F.col(c) for c in range_cols]) \
-                .sortWithinPartitions(*range_cols)
-        writer = out.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(batch_path)
-        loaded = True
-    if not exists(spark, f"{ledger_path}/_SUCCESS"):
-        ledger_rows.write.mode("overwrite").parquet(ledger_path)
+    out = rows
+    if range_cols:
+        out = out.repartitionByRange(*[F.col(c) for c in range_cols]).sortWithinPartitions(*range_cols)
+    loaded = write_once(out, batch_path, partition_by)
+    write_once(ledger_rows, ledger_path)
     return loaded
 
 
@@ -127,7 +118,7 @@ def managed_backfill(logs: DataFrame, raw_ledger: DataFrame, root: str,
     """
     spark = logs.sparkSession
     s, e = MT.validate_backfill_range(start, end, as_of)
-    if not exists(spark, f"{root}/{table}/_CURRENT"):
+    if current_version(spark, root, table) is None:
         publish_table(MT.synced_copy(logs, raw_ledger), root, table)
     target = read_published(spark, root, table)
     plan = [tuple(r) for r in MT.backfill_plan(target, logs, s, e, chunk_days, as_of)

@@ -30,6 +30,6 @@ def run_quality_suite(tables: dict[str, DataFrame], root: str, rules=Q.DEFAULT_R
                  "warnings": s["warnings"], "failed_checks": list(s["failed_checks"]),
                  "as_of": str(as_of),
                  "raised_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
-        write_text(spark, f"{root}/alerts/quality_{''.join(ch for ch in str(as_of) if ch.isdigit())}.json",
-                   json.dumps(alert))
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        write_text(spark, f"{root}/alerts/quality_{stamp}.json", json.dumps(alert))
     return results

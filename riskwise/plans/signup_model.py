@@ -74,7 +74,7 @@ def train_signup_fraud_model(raw_signups: DataFrame, out_root: str, registry: st
         name, opts = item
         params = M.boosted_tree_params(total_weight=total_weight, **opts)
         fitted = M.fit_boosted_trees(train, params)
-        fitted.write().overwrite().save(os.path.join(registry, version, name))
+        fitted.write().save(os.path.join(registry, version, name))
         scored = M.model_scores(fitted, test, ["user_id", F.col("is_fraud").alias("label")])
         return {"model": name, **evaluate(scored)}, M.feature_importances(fitted, name, spark)
 
@@ -93,12 +93,12 @@ def train_signup_fraud_model(raw_signups: DataFrame, out_root: str, registry: st
     metrics = spark.createDataFrame([tuple(r) for r in compared], raw_metrics.schema.add("is_best", "boolean"))
     best = next(r for r in results if any(c["model"] == r["model"] and c["is_best"] for c in compared))
     reports = os.path.join(registry, version, "reports")
-    metrics.coalesce(1).write.mode("overwrite").json(os.path.join(reports, "metrics"))
+    metrics.coalesce(1).write.mode("errorifexists").json(os.path.join(reports, "metrics"))
     imp = importances[0]
     for other in importances[1:]:
         imp = imp.unionByName(other)
-    imp.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(reports, "importances"))
-    (M.feature_correlations(features).coalesce(1).write.mode("overwrite").option("header", True)
+    imp.coalesce(1).write.mode("errorifexists").option("header", True).csv(os.path.join(reports, "importances"))
+    (M.feature_correlations(features).coalesce(1).write.mode("errorifexists").option("header", True)
      .csv(os.path.join(reports, "correlations")))
     write_text(spark, os.path.join(registry, version, "metrics.json"), json.dumps(results, default=str))
     # the BEST marker completes the version: only then is it loadable

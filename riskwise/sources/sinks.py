@@ -1,9 +1,10 @@
 """Table sinks: atomic publish, append, report export.
 
 Tables are Parquet folders on the cluster's shared file system.  A published
-table is a sequence of immutable versions ``<root>/<name>/v<N>`` plus a
-pointer file ``_CURRENT`` that is replaced by a single rename, so a reader
-sees either the previous or the new version, never a partial one.  File
+table is a sequence of immutable versions ``<root>/<name>/v<N>``; the current
+version is the highest one whose write committed (Spark writes the
+``_SUCCESS`` marker last), so a reader sees either the previous or the new
+version, never a partial one, and nothing is ever replaced or deleted.  File
 system calls go through Hadoop's ``FileSystem`` API, which works the same on
 local disks, HDFS and object stores.
 """
@@ -13,9 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-POINTER = "_CURRENT"
-
-
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -37,7 +35,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (temporary file, then rename)."""
+    """Write a new small text file atomically: a hidden temporary file, then a
+    rename that fails if the target already exists."""
     fs, p = _jvm_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
@@ -46,13 +45,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    # FileContext.rename with OVERWRITE replaces the target in one step
-    gateway = spark.sparkContext._gateway
-    opts = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    ctx.rename(fs.makeQualified(tmp), fs.makeQualified(p), opts)
+    if not fs.rename(tmp, p):
+        raise IOError(f"{path} exists already or could not be written")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -77,9 +71,17 @@ def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _versions(spark: SparkSession, base: str) -> list[str]:
+    return sorted(n for n in list_names(spark, base) if n.startswith("v") and n[1:].isdigit())
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    text = read_text(spark, f"{table_dir(root, name)}/{POINTER}")
-    return text.strip() if text else None
+    """Highest committed version of a published table, or None."""
+    base = table_dir(root, name)
+    for version in reversed(_versions(spark, base)):
+        if exists(spark, f"{base}/{version}/_SUCCESS"):
+            return version
+    return None
 
 
 def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
@@ -90,8 +92,8 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     """
     spark = df.sparkSession
     base = table_dir(root, name)
-    versions = [n for n in list_names(spark, base) if n.startswith("v") and n[1:].isdigit()]
-    nxt = max([int(v[1:]) for v in versions], default=0) + 1
+    # a version left by a failed write has no _SUCCESS and is skipped by readers
+    nxt = max([int(v[1:]) for v in _versions(spark, base)], default=0) + 1
     path = f"{base}/v{nxt:08d}"
     out = df
     if sort_within:
@@ -100,7 +102,6 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    write_text(spark, f"{base}/{POINTER}", f"v{nxt:08d}")
     return path
 
 
@@ -175,6 +176,23 @@ def append_jdbc(df: DataFrame, url: str, table: str, schema: T.StructType | None
     out.write.mode("append").jdbc(url, table, properties=opts)
 
 
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed there.
+
+    Spark writes a ``_SUCCESS`` marker when a write job commits, and an
+    attempt that failed leaves only hidden temporary files.  So a retried
+    batch either finds the marker and writes nothing (returns False) or
+    appends its rows next to the hidden leftovers; nothing is deleted.
+    """
+    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return False
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True
+
+
 def append_rows(df: DataFrame, path: str, schema: T.StructType | None = None,
                 partition_by: list[str] | None = None) -> None:
     """Conform ``df`` to ``schema`` (if given) and append it to a Parquet table."""
@@ -186,8 +204,8 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType | None = None,
 
 
 def export_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Write a small report as header CSV or JSON lines (one file)."""
-    out = df.coalesce(1).write.mode("overwrite")
+    """Write a small report as header CSV or JSON lines (one file) to a new path."""
+    out = df.coalesce(1).write.mode("errorifexists")
     if fmt == "csv":
         out.option("header", True).csv(path)
     elif fmt == "json":

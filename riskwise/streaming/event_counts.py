@@ -4,8 +4,8 @@ Each id counts once, on the day and name of its latest version.  A
 state-store operator keyed by id keeps that latest version and emits a
 -1 / +1 pair when a later version moves the id to another (day, name); the
 deltas of each micro-batch are then folded into the small counts table,
-whose version records the last applied batch so a replayed batch is not
-applied twice.
+written once per batch from the previous batch's table, so a replayed batch
+is never applied twice.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskwise.sources.schemas import ACTIVITY_LOGS
-from riskwise.sources.sinks import current_version, publish_table, read_published, write_text, read_text
-from riskwise.streaming.common import DEFAULT_FILES_PER_TRIGGER, read_landing, run_until_caught_up
+from riskwise.sources.sinks import exists, list_names, write_once
+from riskwise.streaming.common import DEFAULT_FILES_PER_TRIGGER, batch_dir, read_landing, run_until_caught_up
 
 # the state function travels to the Python workers by value, so executors do
 # not need this package installed
@@ -56,22 +56,34 @@ def _latest_version(key, frames: Iterator[pd.DataFrame], state: GroupState) -> I
     yield pd.DataFrame(rows, columns=["day", "event_name", "delta"])
 
 
+def _committed_counts(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Folder of the newest committed counts (optionally of a batch before ``before``)."""
+    best = None
+    for name in list_names(spark, f"{root}/counts"):
+        if not name.startswith("batch="):
+            continue
+        n = int(name.split("=", 1)[1])
+        if (before is None or n < before) and exists(spark, f"{root}/counts/{name}/_SUCCESS"):
+            best = name if best is None or n > int(best.split("=", 1)[1]) else best
+    return f"{root}/counts/{best}" if best else None
+
+
 def _fold(root: str):
     def handle(deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
-        done = read_text(spark, f"{root}/counts/_APPLIED")
-        if done is not None and int(done) >= batch_id:
+        target = batch_dir(root, "counts", batch_id)
+        if exists(spark, f"{target}/_SUCCESS"):
             return
+        # each batch's counts derive from the previous batch's, so a replayed
+        # batch recomputes the same table instead of adding its deltas twice
+        prev = _committed_counts(spark, root, before=batch_id)
+        base = (spark.read.schema(COUNTS_SCHEMA).parquet(prev) if prev
+                else spark.createDataFrame([], COUNTS_SCHEMA))
         step = deltas.groupBy("day", "event_name").agg(F.sum("delta").alias("delta"))
-        if current_version(spark, root, "counts") is None:
-            base = spark.createDataFrame([], COUNTS_SCHEMA)
-        else:
-            base = read_published(spark, root, "counts")
         merged = (base.select("day", "event_name", F.col("events").alias("delta"))
                   .unionByName(step).groupBy("day", "event_name")
                   .agg(F.sum("delta").alias("events")).filter(F.col("events") > 0))
-        publish_table(merged.coalesce(1), root, "counts")
-        write_text(spark, f"{root}/counts/_APPLIED", str(batch_id))
+        write_once(merged.coalesce(1), target)
     return handle
 
 
@@ -89,6 +101,7 @@ def run_event_counts(spark: SparkSession, landing: str, root: str, checkpoint: s
 
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
-    if current_version(spark, root, "counts") is None:
+    latest = _committed_counts(spark, root)
+    if latest is None:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return read_published(spark, root, "counts").select("day", "event_name", "events")
+    return spark.read.schema(COUNTS_SCHEMA).parquet(latest)

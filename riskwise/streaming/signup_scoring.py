@@ -2,8 +2,8 @@
 
 The newest saved model (or the rule score) is loaded once when the stream
 starts; every micro-batch is validated, scored and written to its own batch
-folder together with its rejected rows, so replaying a batch after a
-failure overwrites rather than duplicates it.
+folder together with its rejected rows; a batch replayed after a failure
+finds its committed folders and writes nothing twice.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskwise.operators import model as M
 from riskwise.operators import signups as S
 from riskwise.sources.schemas import SIGNUPS
-from riskwise.sources.sinks import exists
+from riskwise.sources.sinks import exists, write_once
 from riskwise.streaming.common import DEFAULT_FILES_PER_TRIGGER, batch_dir, read_landing, run_until_caught_up
 
 
@@ -23,7 +23,7 @@ def _score(root: str, registry: str | None, as_of):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         raw = batch.drop("_arrival")
-        S.rejected_signups(raw).write.mode("overwrite").parquet(batch_dir(root, "quarantine", batch_id))
+        write_once(S.rejected_signups(raw), batch_dir(root, "quarantine", batch_id))
         prepared = S.prepare_signups(raw)
         if found is None:
             scored = S.score_signups_with_rules(prepared, as_of)
@@ -32,7 +32,7 @@ def _score(root: str, registry: str | None, as_of):
             probs = M.model_scores(fitted, S.signup_features(prepared), ["user_id"])
             scored = S.scored_records(prepared.join(probs, "user_id"), F.col("score"),
                                       F.lit(f"{name}_{version}"), as_of)
-        scored.write.mode("overwrite").parquet(batch_dir(root, "scored", batch_id))
+        write_once(scored, batch_dir(root, "scored", batch_id))
     return handle
 
 

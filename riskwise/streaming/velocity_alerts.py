@@ -5,7 +5,8 @@ by day).  A new row at time t can change the counts of its user's rows in
 [t, t + 24h], i.e. in its own day and the next, so each micro-batch
 recomputes only those (user, day) pairs, reading the day before them as
 context, with the same skew-safe frame counter as the batch features.
-Alerts are appended with their batch id; the newest revision of each
+Each micro-batch writes its folders once (a replay after a failure finds
+the committed folder and skips it).  Alerts are appended with their batch id; the newest revision of each
 arrived row is the current alert, so an alert can be revised upward (more
 rows arrive) but is never withdrawn.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskwise.operators.velocity import trailing_frames
 from riskwise.sources.schemas import FRAUD_TRANSACTIONS
-from riskwise.sources.sinks import exists
+from riskwise.sources.sinks import exists, write_once
 from riskwise.streaming.common import DEFAULT_FILES_PER_TRIGGER, batch_dir, read_landing, run_until_caught_up
 
 ALERT_COLUMNS = ["transaction_id", "user_id", "created_at", "txn_count_1h", "txn_count_24h",
@@ -29,7 +30,7 @@ def _process(root: str):
         spark = batch.sparkSession
         rows = batch.select("_arrival", "transaction_id", "user_id", "amount", "created_at",
                             F.to_date("created_at").alias("day"))
-        rows.write.mode("overwrite").partitionBy("day").parquet(batch_dir(root, "arrived", batch_id))
+        write_once(rows, batch_dir(root, "arrived", batch_id), ["day"])
         arrived = spark.read.parquet(f"{root}/arrived").filter(F.col("batch") <= batch_id)
         new_days = rows.select("user_id", "day").distinct()
         # rows of these (user, day) pairs may change; each needs its previous day as context
@@ -46,7 +47,7 @@ def _process(root: str):
             "_arrival", "transaction_id", "user_id", "created_at", "txn_count_1h", "txn_count_24h",
             (F.col("txn_count_1h") > 5).alias("alert_1h"), (F.col("txn_count_24h") > 20).alias("alert_24h"),
             F.lit(batch_id).cast("bigint").alias("batch_id"))
-        alerts.write.mode("overwrite").parquet(batch_dir(root, "alerts", batch_id))
+        write_once(alerts, batch_dir(root, "alerts", batch_id))
     return handle
 
 

@@ -149,3 +149,14 @@ def test_rebuild_can_keep_the_old_table_when_empty(spark, scratch):
     rebuild_table(spark.range(4), root, "t")
     assert rebuild_table(spark.range(0), root, "t", skip_if_empty=True) is None
     assert read_published(spark, root, "t").count() == 4
+
+
+def test_uncommitted_version_is_invisible(spark, scratch):
+    root = _root(scratch, "uncommitted")
+    publish_table(spark.range(3), root, "t")
+    # a version folder left by a write that never committed
+    os.makedirs(os.path.join(root, "t", "v00000007", "_temporary"))
+    assert current_version(spark, root, "t") == "v00000001"
+    publish_table(spark.range(6), root, "t")
+    assert current_version(spark, root, "t") == "v00000008"
+    assert read_published(spark, root, "t").count() == 6

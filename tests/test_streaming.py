@@ -85,3 +85,16 @@ def test_signup_stream_equals_batch(spark, scratch, sf0001):
     got = signup_scoring.scored_rows(spark, f"{ws}/state")
     assert _same(got, S.score_signups_with_rules(S.prepare_signups(raw)))
     assert got.count() == got.select("user_id").distinct().count()
+
+
+def test_replayed_count_batch_is_not_applied_twice(spark, scratch):
+    ws = _ws(scratch, "replay")
+    fold = event_counts._fold(ws)
+    d = dt.date(2024, 1, 1)
+    first = spark.createDataFrame([(d, "login", 1), (d, "login", 1)], event_counts.DELTA_SCHEMA)
+    second = spark.createDataFrame([(d, "login", -1), (d, "search", 1)], event_counts.DELTA_SCHEMA)
+    fold(first, 0)
+    fold(second, 1)
+    fold(second, 1)
+    got = {(r["event_name"], r["events"]) for r in event_counts.current_counts(spark, ws).collect()}
+    assert got == {("login", 1), ("search", 1)}
