@@ -4,7 +4,8 @@ study and the lineage-recording transaction ETL.
 Intermediate results that feed several marts are written once and read back,
 which both cuts the lineage (a lost executor recomputes from the written
 table, not from the raw scan) and avoids recomputing them per mart.  Each
-mart is published as a new version with an atomic pointer swap.
+mart is published as a new immutable version; readers switch to it once
+its write has committed.
 """
 
 from __future__ import annotations
