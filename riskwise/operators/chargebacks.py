@@ -47,9 +47,15 @@ TARGETS = [
 
 
 def _money_sum(col) -> Column:
+    """Sum of money, 0 when there is nothing to add."""
     return F.coalesce(F.sum(col), F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM)
 
 
+def _plain_sum(col) -> Column:
+    """Sum of the non-NULL amounts (NULL when all are NULL)."""
+    return F.sum(col).cast(MONEY_SUM)
+
+
 def _in_days(col: str, start, end) -> Column:
     """Half-open filter on a timestamp covering whole days start..end."""
     c = F.col(col)
@@ -141,7 +147,7 @@ def chargeback_daily_summary(fct: DataFrame, stg_pay: DataFrame) -> DataFrame:
     """Per payment day: volume and revenue, plus chargebacks filed that day."""
     pay = stg_pay.groupBy(F.col("transaction_date_day").alias("date")).agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        _money_sum("amount").alias("total_revenue"),
+        _plain_sum("amount").alias("total_revenue"),
         F.avg(F.when(F.col("is_3ds_enabled"), 1.0).otherwise(0.0)).alias("pct_3ds"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
@@ -214,8 +220,8 @@ def chargeback_by_dimension(fct: DataFrame) -> DataFrame:
                       "is_fraud_chargeback", "dispute_won")
     agg = rows.groupBy("dimension", "dimension_value").agg(
         F.count(F.lit(1)).alias("total_chargebacks"),
-        _money_sum("chargeback_amount").alias("total_amount"),
-        _money_sum("net_chargeback_loss").alias("net_loss"),
+        _plain_sum("chargeback_amount").alias("total_amount"),
+        _plain_sum("net_chargeback_loss").alias("net_loss"),
         count_where(F.col("is_fraud_chargeback") == 1).alias("_fraud"),
         count_where(F.col("dispute_won")).alias("_won"),
     )
@@ -298,7 +304,7 @@ def _daily_base(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """Per payment day: payment counts and revenue, chargebacks filed that day."""
     pay = payments.groupBy(F.to_date("transaction_date").alias("date")).agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        _money_sum("amount").alias("total_revenue"),
+        _plain_sum("amount").alias("total_revenue"),
         F.avg(F.when(F.col("is_3ds"), 1.0).when(~F.col("is_3ds"), 0.0)).alias("pct_3ds"),
     )
     cb = chargebacks.groupBy(F.to_date("chargeback_date").alias("date")).agg(
@@ -335,7 +341,7 @@ def chargeback_daily_metrics(payments: DataFrame, chargebacks: DataFrame) -> Dat
 def chargeback_by_category(chargebacks: DataFrame) -> DataFrame:
     """Count, amount and share of all chargebacks per stored reason category."""
     agg = chargebacks.groupBy("reason_category").agg(
-        F.count(F.lit(1)).alias("chargebacks"), _money_sum("amount").alias("amount"))
+        F.count(F.lit(1)).alias("chargebacks"), _plain_sum("amount").alias("amount"))
     # one row per category: a global window over it is small
     total = F.sum("chargebacks").over(Window.partitionBy(F.lit(1)))
     return (agg.select("*", (F.col("chargebacks") / total).alias("share"))

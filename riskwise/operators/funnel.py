@@ -206,7 +206,7 @@ def revenue_by_plan(conversions: DataFrame) -> DataFrame:
     """Paying rows, total and mean revenue and revenue share per plan."""
     agg = _paid(conversions).groupBy("plan").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.coalesce(F.sum("revenue"), F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("total_revenue"),
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
         F.avg(F.col("revenue").cast("double")).alias("avg_revenue"))
     total = F.sum("total_revenue").over(Window.partitionBy(F.lit(1)))
     return agg.select("plan", "customers", "total_revenue", "avg_revenue",
@@ -218,7 +218,7 @@ def revenue_by_source(conversions: DataFrame, users: DataFrame) -> DataFrame:
     u = users.filter(F.col("source").isNotNull()).select("user_id", "source")
     payers = (_paid(conversions).join(u, "user_id", "inner").groupBy("source").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.coalesce(F.sum("revenue"), F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("total_revenue")))
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue")))
     signups = u.groupBy("source").agg(F.count(F.lit(1)).alias("total_signups"))
     j = payers.join(signups, "source", "inner")
     return j.select("source", "customers", "total_revenue", "total_signups",
@@ -241,7 +241,7 @@ def funnel_summary(segments: DataFrame, variants: DataFrame, conversions: DataFr
                 F.col("b.click_rate").alias("d"), F.lit(None).cast(MONEY_SUM).alias("m"),
                 F.lit(None).cast("bigint").alias("n"))
     rev = _paid(conversions).agg(
-        F.coalesce(F.sum("revenue"), F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("m"),
+        F.sum("revenue").cast(MONEY_SUM).alias("m"),
         F.count(F.lit(1)).alias("n")).select(
         F.lit("revenue").alias("k"), F.lit(None).cast("string").alias("s"),
         F.lit(None).cast("double").alias("d"), "m", "n")

@@ -1,5 +1,5 @@
 WITH p AS (SELECT CAST(transaction_date AS DATE) AS date, count(*) AS total_transactions,
-                  CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_revenue,
+                  CAST(sum(amount) AS DECIMAL(28,2)) AS total_revenue,
                   avg(CASE WHEN is_3ds THEN 1.0 WHEN NOT is_3ds THEN 0.0 END)::DOUBLE AS pct_3ds
            FROM payments GROUP BY 1),
 c AS (SELECT CAST(chargeback_date AS DATE) AS date, count(*) AS n, sum(amount) AS amt FROM chargebacks GROUP BY 1),

@@ -1,6 +1,6 @@
 -- uses: fct_chargebacks, stg_payments
 WITH p AS (SELECT transaction_date_day AS date, count(*) AS total_transactions,
-                  CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_revenue,
+                  CAST(sum(amount) AS DECIMAL(28,2)) AS total_revenue,
                   avg(CASE WHEN is_3ds_enabled THEN 1.0 ELSE 0.0 END)::DOUBLE AS pct_3ds,
                   count(DISTINCT customer_id) AS unique_customers
            FROM stg_payments GROUP BY 1),

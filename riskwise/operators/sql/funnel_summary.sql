@@ -1,7 +1,7 @@
 -- uses: segment_conversion, ab_results
 WITH seg AS (SELECT dimension, value, conversion_rate FROM segment_conversion WHERE rank = 1),
 v AS (SELECT ab_variant, click_rate FROM ab_results ORDER BY click_rate DESC, ab_variant LIMIT 1),
-r AS (SELECT CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS total_revenue, count(*) AS paying_rows
+r AS (SELECT CAST(sum(revenue) AS DECIMAL(28,2)) AS total_revenue, count(*) AS paying_rows
       FROM conversions WHERE event_type = 'paid_conversion')
 SELECT (SELECT value FROM seg WHERE dimension = 'source') AS best_source,
   (SELECT conversion_rate FROM seg WHERE dimension = 'source') AS best_source_rate,
