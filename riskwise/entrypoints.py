@@ -571,3 +571,16 @@ def recent_sync_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_sync_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.latest_sync_entries(Tables(spark, data_dir).sync_control)
+
+
+def chargeback_by_reason_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chargebacks.chargeback_by_reason_code(Tables(spark, data_dir).chargebacks)
+
+
+def fraud_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.fraud_rate_by_country(fct_transactions(spark, data_dir))
+
+
+def sync_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sync.sync_backlog(t.activity_logs, t.sync_control)

@@ -381,8 +381,8 @@ def recent_chargebacks(chargebacks: DataFrame, n: int = 20) -> DataFrame:
                     "reason_description", "country", "payment_method", "status"))
 
 
-def classify_reason_codes(chargebacks: DataFrame) -> DataFrame:
-    """Network, category and description of each chargeback's reason code.
+def reason_code_columns() -> dict[str, Column]:
+    """Trimmed reason code with its network, category and description.
 
     The code table is a literal map of twelve entries, so the lookup is a
     per-row expression rather than a join.
@@ -393,6 +393,26 @@ def classify_reason_codes(chargebacks: DataFrame) -> DataFrame:
                                                            F.lit(desc).alias("description")))])
     code = F.trim("reason_code")
     hit = F.try_element_at(table, code)
-    return chargebacks.select("chargeback_id", code.alias("reason_code"),
-                              hit["network"].alias("network"), hit["category"].alias("category"),
-                              hit["description"].alias("description"))
+    return {"reason_code": code, "network": hit["network"], "category": hit["category"],
+            "description": hit["description"]}
+
+
+def classify_reason_codes(chargebacks: DataFrame) -> DataFrame:
+    """Network, category and description of each chargeback's reason code."""
+    cols = reason_code_columns()
+    return chargebacks.select("chargeback_id", *[c.alias(n) for n, c in cols.items()])
+
+
+def chargeback_by_reason_code(chargebacks: DataFrame) -> DataFrame:
+    """Chargebacks, amount and disputes won per card-network reason code.
+
+    Codes are classified per row (unknown codes keep NULL network and
+    category) and counted in one aggregate.
+    """
+    cols = reason_code_columns()
+    rows = chargebacks.select(cols["reason_code"].alias("reason_code"), cols["network"].alias("network"),
+                              cols["category"].alias("category"), "amount", "dispute_won")
+    agg = rows.groupBy("reason_code", "network", "category").agg(
+        F.count(F.lit(1)).alias("chargebacks"), _plain_sum("amount").alias("amount"),
+        count_where(F.col("dispute_won")).alias("disputes_won"))
+    return agg.select("*", ratio("disputes_won", "chargebacks").alias("won_share"))

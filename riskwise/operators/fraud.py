@@ -371,3 +371,14 @@ def approx_user_txn_distinct_counts(stg_txns: DataFrame, rsd: float = 0.02) -> D
         F.approx_count_distinct("country_code", rsd).alias("approx_countries"),
         F.approx_count_distinct("device_id", rsd).alias("approx_devices"),
     ))
+
+
+def fraud_rate_by_country(fct: DataFrame) -> DataFrame:
+    """Per raw country code of the transaction fact: rows, fraud rows, fraud
+    rate and mean combined risk score (label-duplicated rows count each time)."""
+    return fct.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        count_where(F.col("is_fraud")).alias("fraud_transactions"),
+        F.avg(F.col("transaction_risk_score").cast("double")).alias("avg_risk_score"),
+    ).select("country_code", "transactions", "fraud_transactions",
+             ratio("fraud_transactions", "transactions").alias("fraud_rate"), "avg_risk_score")

@@ -116,3 +116,10 @@ def recent_sync_activity(ledger: DataFrame, as_of="2024-12-01 00:00:00", days: i
 def latest_sync_entries(ledger: DataFrame, n: int = 10) -> DataFrame:
     """The newest ``n`` ledger rows (ties by table and day)."""
     return ledger.orderBy(F.desc("synced_at"), F.asc("table_name"), F.desc("sync_date")).limit(n)
+
+
+def sync_backlog(logs: DataFrame, ledger: DataFrame, start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rows still to copy per pending day, with the id range they span."""
+    rows = incremental_extract(logs, ledger, start, as_of)
+    return rows.groupBy(F.to_date("created_at").alias("sync_date")).agg(
+        F.count(F.lit(1)).alias("rows_pending"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
