@@ -13,12 +13,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
+    "spread",
     "ts", "day", "as_col", "ratio", "pct", "round_half_up", "flag", "int_flag",
     "normal_cdf", "hours_between", "days_between", "sunday_week", "monday_weekday",
     "code_points", "shannon_entropy", "count_where", "sum_where", "not_true", "is_true",
 ]
 
 
+def spread(df, per_core: int = 2):
+    """Round-robin ``df`` over the cluster when it arrived in fewer partitions
+    than there are cores (a small input read as one split).
+
+    CPU-heavy row work then runs on every core.  Large inputs, which already
+    come in many splits, pass through unchanged and are never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * per_core)
+
+
 def as_col(value) -> Column:
     return value if isinstance(value, Column) else F.col(value)
 
@@ -130,14 +144,26 @@ def code_points(col) -> Column:
 
 
 def shannon_entropy(col) -> Column:
-    """Shannon entropy in bits of the code-point frequencies; 0 for ''."""
-    chars = code_points(col)
-    n = F.size(chars).cast("double")
-    distinct = F.array_distinct(chars)
+    """Shannon entropy in bits of the code-point frequencies; 0 for ''.
 
-    def step(acc, ch):
-        p = F.size(F.filter(chars, lambda x: x == ch)).cast("double") / n
-        return acc - p * F.log2(p)
+    The code points are sorted, so equal characters form runs; one pass over
+    the sorted array adds ``-p log2 p`` for each run as it ends.
+    """
+    chars = F.array_sort(code_points(col))
+    n = F.size(chars).cast("double")
 
-    return F.when(F.size(chars) > 0,
-                  F.aggregate(distinct, F.lit(0.0), step)).otherwise(F.lit(0.0))
+    def term(k):
+        p = k.cast("double") / n
+        return -p * F.log2(p)
+
+    def step(state, ch):
+        same = ch == state["prev"]
+        ended = state["prev"].isNotNull() & ~same
+        return F.struct(ch.alias("prev"),
+                        F.when(same, state["run"] + 1).otherwise(F.lit(1)).alias("run"),
+                        F.when(ended, state["acc"] + term(state["run"])).otherwise(state["acc"]).alias("acc"))
+
+    start = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0).alias("run"), F.lit(0.0).alias("acc"))
+    total = F.aggregate(chars, start, step, lambda st: st["acc"] + F.when(st["run"] > 0, term(st["run"]))
+                        .otherwise(F.lit(0.0)))
+    return F.when(F.size(chars) > 0, total).otherwise(F.lit(0.0))

@@ -180,24 +180,19 @@ def feature_correlations(features: DataFrame, k: int = 15, label: str = "is_frau
                          names: list[str] = FEATURES) -> DataFrame:
     """Pearson correlation of each feature with the label; top k by magnitude.
 
-    One aggregate computes every covariance and deviation in a single scan;
-    a constant feature (zero deviation) gets NULL instead of an error.
+    Rows are unpivoted to (feature, value, label) and aggregated per feature,
+    so every partition reduces to one small row per feature before the
+    shuffle.  A constant feature (zero deviation) gets NULL, not an error.
     """
     rows = features.filter(F.col(label).isNotNull())
-    y = F.col(label).cast("double")
-    aggs = []
-    for n in names:
-        x = F.col(n).cast("double")
-        aggs += [F.covar_samp(x, y).alias(f"c_{n}"), F.stddev_samp(x).alias(f"s_{n}")]
-    one = rows.agg(F.stddev_samp(y).alias("_sy"), *aggs)
-    pairs = F.array(*[F.struct(F.lit(n).alias("feature"),
-                               F.try_divide(F.col(f"c_{n}"), F.col(f"s_{n}") * F.col("_sy"))
-                               .alias("correlation")) for n in names])
-    long = one.select(F.inline(pairs)).select(
-        "feature", F.when(F.col("correlation").isNotNull() & ~F.isnan("correlation"),
-                          F.col("correlation")).alias("correlation"))
+    pairs = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("x")) for n in names])
+    long = rows.select(F.col(label).cast("double").alias("y"), F.inline(pairs))
+    stats = long.groupBy("feature").agg(F.covar_samp("x", "y").alias("c"), F.stddev_samp("x").alias("sx"),
+                                        F.stddev_samp("y").alias("sy"))
+    r = F.try_divide(F.col("c"), F.col("sx") * F.col("sy"))
+    scored = stats.select("feature", F.when(r.isNotNull() & ~F.isnan(r), r).alias("correlation"))
     order = [F.abs("correlation").desc_nulls_last(), F.asc("feature")]
-    top = long.orderBy(*order).limit(k)
+    top = scored.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "feature", "correlation")
 

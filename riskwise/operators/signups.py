@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskwise.functions import int_flag, round_half_up, shannon_entropy, ts
+from riskwise.functions import int_flag, round_half_up, shannon_entropy, spread, ts
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
@@ -214,26 +214,40 @@ def velocity_feature_columns(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def composite_score_columns(df: DataFrame) -> dict[str, Column]:
-    e = email_feature_columns(df)
-    b = behavior_feature_columns(df)
-    d = device_feature_columns(df)
-    g = geo_feature_columns(df)
-    v = velocity_feature_columns(df)
-    email = (3 * e["is_disposable_email"] + 0.5 * e["email_entropy"] + 2 * e["email_digit_ratio"]
-             + (1 - e["is_common_email_provider"]))
-    behavior = 2 * b["form_fill_speed"] + 3 * b["inhuman_typing_speed"] + 2 * b["low_engagement"]
-    device = 2 * d["is_vpn"] + 3 * d["is_bot_user_agent"] + 2 * d["has_empty_user_agent"]
-    geo = (2 * g["country_mismatch"] + g["is_high_risk_country"]).cast("double")
+def composite_scores(f: dict[str, Column]) -> dict[str, Column]:
+    """Weighted area scores from feature columns ``f`` (name -> Column)."""
+    email = (3 * f["is_disposable_email"] + 0.5 * f["email_entropy"] + 2 * f["email_digit_ratio"]
+             + (1 - f["is_common_email_provider"]))
+    behavior = 2 * f["form_fill_speed"] + 3 * f["inhuman_typing_speed"] + 2 * f["low_engagement"]
+    device = 2 * f["is_vpn"] + 3 * f["is_bot_user_agent"] + 2 * f["has_empty_user_agent"]
+    geo = (2 * f["country_mismatch"] + f["is_high_risk_country"]).cast("double")
     return {
         "email_risk_score": email.cast("double"),
         "behavior_risk_score": behavior.cast("int"),
         "device_risk_score": device.cast("int"),
         "geo_risk_score": geo,
-        "total_risk_score": (email + behavior + device + geo + v["velocity_score"]).cast("double"),
+        "total_risk_score": (email + behavior + device + geo + f["velocity_score"]).cast("double"),
     }
 
 
+_GROUPS = (email_feature_columns, behavior_feature_columns, device_feature_columns,
+           temporal_feature_columns, geo_feature_columns, velocity_feature_columns)
+
+
+def _feature_stage(prepared: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Prepared rows plus every per-area feature, each computed once.
+
+    The composite scores read these columns instead of repeating the
+    (interpreted, higher-order) entropy expression.
+    """
+    prepared = spread(prepared)
+    base: dict[str, Column] = {}
+    for group in _GROUPS:
+        base.update(group(prepared))
+    staged = prepared.select("*", *[c.alias(f"f__{n}") for n, c in base.items()])
+    return staged, {n: F.col(f"f__{n}") for n in base}
+
+
 def _select(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
     return df.select("user_id", *[c.alias(n) for n, c in cols.items()])
 
@@ -263,36 +277,21 @@ def velocity_features(prepared: DataFrame) -> DataFrame:
 
 
 def composite_risk_scores(prepared: DataFrame) -> DataFrame:
-    return _select(prepared, composite_score_columns(prepared))
-
-
-def feature_columns(prepared: DataFrame) -> dict[str, Column]:
-    """All 41 model inputs, in model order."""
-    pool: dict[str, Column] = {}
-    for group in (email_feature_columns, behavior_feature_columns, device_feature_columns,
-                  temporal_feature_columns, geo_feature_columns, velocity_feature_columns,
-                  composite_score_columns):
-        pool.update(group(prepared))
-    pool.update({
-        "session_duration_seconds": F.col("session_duration_seconds"),
-        "pages_viewed": F.col("pages_viewed"),
-        "form_fill_time_seconds": F.col("form_fill_time_seconds"),
-        "mouse_movements": F.col("mouse_movements"),
-        "typing_speed_cpm": F.col("typing_speed_cpm"),
-        "profile_completeness": F.col("profile_completeness"),
-        "has_profile_photo": int_flag(F.col("has_profile_photo")),
-        "bio_length": F.col("bio_length"),
-        "ip_signup_count_24h": F.col("ip_signup_count_24h"),
-        "device_signup_count_24h": F.col("device_signup_count_24h"),
-    })
-    return {name: pool[name] for name in FEATURES}
+    staged, f = _feature_stage(prepared)
+    return _select(staged, composite_scores(f))
 
 
 def signup_features(prepared: DataFrame) -> DataFrame:
     """user_id, the 41 features in model order, and is_fraud as 1/0/NULL."""
-    cols = feature_columns(prepared)
+    staged, f = _feature_stage(prepared)
+    pool = {**f, **composite_scores(f)}
+    for c in ["session_duration_seconds", "pages_viewed", "form_fill_time_seconds", "mouse_movements",
+              "typing_speed_cpm", "profile_completeness", "bio_length", "ip_signup_count_24h",
+              "device_signup_count_24h"]:
+        pool[c] = F.col(c)
+    pool["has_profile_photo"] = int_flag(F.col("has_profile_photo"))
     label = F.when(F.col("is_fraud"), 1).when(~F.col("is_fraud"), 0).cast("int")
-    return prepared.select("user_id", *[c.alias(n) for n, c in cols.items()], label.alias("is_fraud"))
+    return staged.select("user_id", *[pool[n].alias(n) for n in FEATURES], label.alias("is_fraud"))
 
 
 # --------------------------------------------------------------------------- rule scoring
