@@ -48,10 +48,15 @@ def upsert(target: DataFrame, batch: DataFrame, key: str = "id", version: str =
         sample = [tuple(r) for r in bad.limit(5).collect()]
         raise ConflictingKeysError(f"conflicting rows for ({key}, {version}): {sample}")
     cols = target.columns
-    both = target.select(*cols).unionByName(batch.select(*cols))
     others = [c for c in cols if c != key]
-    merged = both.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_v"))
-    return merged.select(key, *[F.col(f"_v.{c}").alias(c) for c in others])
+    # only keys in the batch are merged; the rest of the target passes
+    # through an anti-join (a broadcast one while the batch's keys are few)
+    keys = batch.select(key).distinct()
+    untouched = target.select(*cols).join(keys, key, "left_anti")
+    touched = target.select(*cols).join(keys, key, "left_semi").unionByName(batch.select(*cols))
+    merged = (touched.groupBy(key).agg(F.max_by(F.struct(*others), F.col(version)).alias("_v"))
+              .select(key, *[F.col(f"_v.{c}").alias(c) for c in others]))
+    return untouched.unionByName(merged)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, key: str = "id",
