@@ -189,9 +189,7 @@ def quality_suite(tables: dict[str, DataFrame], rules: list[TableRules] = DEFAUL
         if r.freshness_hours is not None:
             fr = check_freshness([(r.name, df, r.freshness_hours)], as_of)
             col = freshness_column(df)
-            parts.append(fr.select(*_row(r.name, "freshness", col, F.col("status"),
-                                         F.col("hours_old")))
-                         .withColumn("column_name", F.coalesce("column_name", F.lit(col))))
+            parts.append(fr.select(*_row(r.name, "freshness", col, F.col("status"), F.col("hours_old"))))
         if r.unique_keys:
             du = check_duplicates(df, r.unique_keys)
             parts.append(du.select(*_row(r.name, "duplicates", ",".join(r.unique_keys),
