@@ -359,18 +359,24 @@ def fraud_kpis(fct: DataFrame) -> DataFrame:
     )
 
 
-def approx_user_txn_distinct_counts(stg_txns: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per user: exact row count, HyperLogLog++ distinct countries and devices.
+def approx_user_txn_distinct_counts(stg_txns: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per user: exact row count, HyperLogLog distinct countries and devices.
 
     Sketches merge map-side, so a user holding a large share of the rows costs
-    no more shuffle than any other user.  ``rsd`` 0.02 gives 4,096 registers
-    per sketch; below about 10,000 distinct values HyperLogLog++ counts with
-    its linear-counting estimate, whose error stays far inside 5%.
+    no more shuffle than any other user.  The DataSketches HLL sketch starts
+    as a short list of hashed values and grows into a register array only
+    past a few hundred distinct values, so the many users with few rows ship
+    a few bytes per map task instead of a fixed register block.  With
+    ``lg_config_k`` 14 (16,384 registers) the relative standard error of a
+    large count is about 0.8%; small counts are exact up to hash collisions.
     """
+    def approx(col: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
     return (stg_txns.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.approx_count_distinct("country_code", rsd).alias("approx_countries"),
-        F.approx_count_distinct("device_id", rsd).alias("approx_devices"),
+        approx("country_code").alias("approx_countries"),
+        approx("device_id").alias("approx_devices"),
     ))
 
 

@@ -87,3 +87,49 @@ def test_rows_without_time_get_null_counts(spark):
     assert len(got) == 4
     assert got[5000]["txn_count_1h"] is None and got[5000]["amount_sum_24h"] is None
     assert got[1000]["txn_count_1h"] == 2
+
+
+def _within(estimate: int, exact: int) -> bool:
+    if estimate < 0:
+        return False
+    if exact < 20:
+        return abs(estimate - exact) <= 1
+    return abs(estimate - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_approx_distinct_counts_match_exact_counts(spark, request, which):
+    from pyspark.sql import functions as F
+    from riskwise.sources.tables import Tables
+
+    txns = fraud.stg_transactions(Tables(spark, request.getfixturevalue(which)).fraud_transactions)
+    exact = {r["user_id"]: r for r in txns.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("country_code").alias("countries"),
+        F.count_distinct("device_id").alias("devices")).collect()}
+    got = fraud.approx_user_txn_distinct_counts(txns).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        e = exact[r["user_id"]]
+        assert r["total_transactions"] == e["n"]
+        assert _within(r["approx_countries"], e["countries"]), (r, e)
+        assert _within(r["approx_devices"], e["devices"]), (r, e)
+
+
+def test_approx_distinct_counts_on_a_large_group(spark):
+    # made-up rows: one user with 5,000 distinct devices and 30 countries,
+    # every device seen twice, plus NULL devices and countries
+    from pyspark.sql import functions as F
+
+    base = spark.range(10_000).select(
+        F.lit(7).cast("bigint").alias("user_id"),
+        (F.col("id") % 5_000).alias("device_id"),
+        F.format_string("C%02d", F.col("id") % 30).alias("country_code"))
+    nulls = spark.range(50).select(F.lit(7).cast("bigint").alias("user_id"),
+                                   F.lit(None).cast("bigint").alias("device_id"),
+                                   F.lit(None).cast("string").alias("country_code"))
+    r = fraud.approx_user_txn_distinct_counts(base.unionByName(nulls).repartition(8)).collect()
+    assert len(r) == 1
+    assert r[0]["total_transactions"] == 10_050
+    assert _within(r[0]["approx_devices"], 5_000)
+    assert _within(r[0]["approx_countries"], 30)
