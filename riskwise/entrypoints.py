@@ -577,6 +577,10 @@ def chargeback_by_reason_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return chargebacks.chargeback_by_reason_code(Tables(spark, data_dir).chargebacks)
 
 
+def chargeback_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chargebacks.chargeback_reason_trend(Tables(spark, data_dir).chargebacks)
+
+
 def fraud_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.fraud_rate_by_country(fct_transactions(spark, data_dir))
 

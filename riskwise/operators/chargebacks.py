@@ -416,3 +416,22 @@ def chargeback_by_reason_code(chargebacks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("chargebacks"), _plain_sum("amount").alias("amount"),
         count_where(F.col("dispute_won")).alias("disputes_won"))
     return agg.select("*", ratio("disputes_won", "chargebacks").alias("won_share"))
+
+
+def chargeback_reason_trend(chargebacks: DataFrame) -> DataFrame:
+    """Monthly chargebacks and amount per card-network reason code.
+
+    Months start on the first day of the chargeback date's month (NULL dates
+    form their own group).  ``month_share`` is the code's share of the
+    month's chargebacks; the window runs over the aggregated rows (one per
+    month and code), never over raw chargebacks.
+    """
+    cols = reason_code_columns()
+    rows = chargebacks.select(F.to_date(F.date_trunc("month", "chargeback_date")).alias("month"),
+                              cols["reason_code"].alias("reason_code"), cols["network"].alias("network"),
+                              cols["category"].alias("category"), "amount", "dispute_won")
+    agg = rows.groupBy("month", "reason_code", "network", "category").agg(
+        F.count(F.lit(1)).alias("chargebacks"), _plain_sum("amount").alias("amount"),
+        count_where(F.col("dispute_won")).alias("disputes_won"))
+    per_month = F.sum("chargebacks").over(Window.partitionBy("month"))
+    return agg.select("*", ratio(F.col("chargebacks"), per_month).alias("month_share"))
