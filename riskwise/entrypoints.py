@@ -577,6 +577,11 @@ def chargeback_by_reason_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return chargebacks.chargeback_by_reason_code(Tables(spark, data_dir).chargebacks)
 
 
+def device_sharing_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns, users, devs, labels = _fraud_inputs(spark, data_dir)
+    return fraud.device_sharing_graph(txns, fraud.user_risk_signals(users, txns, devs, labels))
+
+
 def chargeback_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return chargebacks.chargeback_reason_trend(Tables(spark, data_dir).chargebacks)
 

@@ -389,3 +389,34 @@ def fraud_rate_by_country(fct: DataFrame) -> DataFrame:
         F.avg(F.col("transaction_risk_score").cast("double")).alias("avg_risk_score"),
     ).select("country_code", "transactions", "fraud_transactions",
              ratio("fraud_transactions", "transactions").alias("fraud_rate"), "avg_risk_score")
+
+
+def device_sharing_graph(stg_txns: DataFrame, signals: DataFrame, min_users: int = 2) -> DataFrame:
+    """Devices used by at least ``min_users`` users, with the users' risk tiers.
+
+    The device-user graph is kept as its distinct edges (one row per device
+    and user, with the pair's transaction count); each edge takes the user's
+    risk score, and the edges are counted per device.  No user pairs are
+    formed, so a device shared by many users costs one row per user.  When
+    one user id has several account rows, its highest score counts; users
+    missing from the account table count under ``unrated_users``.
+    """
+    edges = (stg_txns.filter(F.col("device_id").isNotNull() & F.col("user_id").isNotNull())
+             .groupBy("device_id", "user_id").agg(F.count(F.lit(1)).alias("_txns")))
+    users = signals.groupBy("user_id").agg(
+        F.max("risk_score").alias("_score"),
+        F.max(is_true(F.col("has_fraud_history"))).alias("_fraud"))
+    tier = risk_tier(F.col("_score"))
+    per_device = edges.join(users, "user_id", "left").groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("_txns").alias("transactions"),
+        count_where(F.col("_score").isNotNull() & (tier == "high")).alias("high_risk_users"),
+        count_where(F.col("_score").isNotNull() & (tier == "medium")).alias("medium_risk_users"),
+        count_where(F.col("_score").isNotNull() & (tier == "low")).alias("low_risk_users"),
+        count_where(F.col("_score").isNull()).alias("unrated_users"),
+        count_where(F.col("_fraud")).alias("fraud_history_users"),
+        F.max("_score").alias("max_user_risk_score"),
+    )
+    return per_device.filter(F.col("users") >= min_users).select(
+        "*", ratio(F.col("high_risk_users") + F.col("medium_risk_users"), F.col("users"))
+        .alias("risky_user_share"))
