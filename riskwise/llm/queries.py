@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwise.llm import decontaminate, line_dedup, mixing
+from riskwise.llm import decontaminate, line_dedup, mixing, quality_classifier, quality_rules, similar_sets
 from riskwise.llm.common import read
+from riskwise.llm.labelled import held_out
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +28,24 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling probability and draw of each document for a flatter mix of sources and languages."""
     mixed = mixing.mix(read(spark, data_dir, "documents"))
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of each document and whether rules and boosted trees keep it."""
+    docs = read(spark, data_dir, "documents")
+    trees = quality_rules.train(docs, read(spark, data_dir, "labels"))
+    return quality_rules.judge(docs, trees)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document from a classifier that never saw the held-out third."""
+    docs = read(spark, data_dir, "documents")
+    model = quality_classifier.train(docs, read(spark, data_dir, "labels"))
+    return quality_classifier.score_documents(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of each document's shingle set and the class of documents that it links to."""
+    return similar_sets.similar_documents(read(spark, data_dir, "documents"))
