@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwise.llm import decontaminate, line_dedup, mixing, quality_classifier, quality_rules, similar_sets
+from riskwise.llm import decontaminate, line_dedup, mixing, quality_classifier, quality_rules, similar_sets, token_files
 from riskwise.llm.common import read
 from riskwise.llm.labelled import held_out
+from riskwise.session import checkpoint_root
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +53,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of each document's shingle set and the class of documents that it links to."""
     return similar_sets.similar_documents(read(spark, data_dir, "documents"))
+
+
+def vocabulary_file(name: str) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from written blocks."""
+    return indexed_tokens(spark, read(spark, data_dir, "documents"))
+
+
+def indexed_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write the token ids of ``docs`` to a new shared folder and index them."""
+    path = f"{checkpoint_root(spark)}/tokens/{uuid.uuid4().hex}"
+    token_files.write_tokens(docs, path, vocabulary_file("byte_bpe_50k.json"))
+    return token_files.token_index(spark, path)
