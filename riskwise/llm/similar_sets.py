@@ -94,7 +94,7 @@ def _slot_counts(docs: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
     rows = (docs.select("text").mapInPandas(fill, "block long, filled binary")
             .groupBy("block").applyInPandas(total, "block long, shared binary, frequent binary"))
     shared, frequent = np.zeros((1 << bits) // 8, np.uint8), np.zeros((1 << bits) // 128, np.uint8)
-    for row in rows.toLocalIterator():
+    for row in rows.collect():
         shared[row.block * 8192:][:8192] = np.frombuffer(row.shared, np.uint8)
         frequent[row.block * 512:][:512] = np.frombuffer(row.frequent, np.uint8)
     return shared, frequent
