@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwise.llm import decontaminate, line_dedup, mixing, quality_classifier, quality_rules, similar_sets, token_files
+from riskwise.llm import (decontaminate, line_dedup, mixing, page_text, quality_classifier, quality_rules, secret_scan,
+                          similar_sets, token_counts, token_files)
 from riskwise.llm.common import read
 from riskwise.llm.labelled import held_out
 from riskwise.session import checkpoint_root
@@ -70,3 +71,32 @@ def indexed_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark)}/tokens/{uuid.uuid4().hex}"
     token_files.write_tokens(docs, path, vocabulary_file("byte_bpe_50k.json"))
     return token_files.token_index(spark, path)
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each document under a unigram vocabulary."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, vocabulary_file("piece_bpe_32k.model")).select("doc_id", "n_tokens")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return page_text.extract_text(read(spark, data_dir, "pages"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document, as counts, a digest of the patterns' matches and all spans."""
+    docs = read(spark, data_dir, "documents")
+    found = secret_scan.scan(docs, secret_scan.train(docs))
+    names = F.array(*map(F.lit, secret_scan.KINDS))
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    base = F.filter("spans", lambda s: s["kind"] < 3)
+    return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
