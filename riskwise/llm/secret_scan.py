@@ -1,7 +1,6 @@
 """Find credentials in texts: fixed patterns, and a small network for the rest.
 
-The patterns settle what they match.  Other long strings with letters and
-digits are candidates: a convolutional network over their characters and
+The patterns settle what they match.  All other long strings are candidates: a convolutional network over their characters and
 context, trained on findings of the patterns, judges each of them.
 """
 
@@ -22,7 +21,7 @@ _NAMES = ("password", "passwd", "secret", "token", "api")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_LONG = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 #: Documents whose findings train the network, at most.
 LEARNING_DOCS = 20_000
 BEFORE, INSIDE, AFTER = 24, 48, 8
@@ -50,9 +49,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Strings of 16 or more characters with a letter and two digits."""
-    return [m.span() for m in _LONG.finditer(text)
-            if sum(map(str.isdigit, m[0][:64])) > 1 and not m[0].replace("-", "").isdigit()]
+    """Strings of 12 or more characters that a credential may have, long words included."""
+    return [m.span() for m in _LONG.finditer(text)]
 
 
 def windows(text: str, start: int, end: int) -> list[bytes]:
