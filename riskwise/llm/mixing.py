@@ -94,7 +94,9 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: flo
     ``seed`` only, so it repeats on any cluster; identical rows are drawn
     alike.  Columns of the added names are replaced.
     """
-    tagged = docs.withColumn("topic", topic_of(F.col("text"))).withColumn("n_tokens", token_weight(F.col("text")))
+    draw = F.pmod(F.xxhash64("doc_id", text_id(F.col("text")), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    tagged = (docs.withColumn("topic", topic_of(F.col("text"))).withColumn("n_tokens", token_weight(F.col("text")))
+              .withColumn("_draw", draw))
     cells = tagged.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
     if targets is None:
         powers = {"source": power, "lang": power, "topic": 1.0}
@@ -102,8 +104,7 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: flo
     odds = rake(cells, targets, share_kept).select(
         *[F.col(d).alias(f"_{d}") for d in DIMENSIONS], F.col("probability").alias("_probability"))
     same = reduce(lambda a, b: a & b, [F.col(d).eqNullSafe(F.col(f"_{d}")) for d in DIMENSIONS])
-    draw = F.pmod(F.xxhash64("doc_id", text_id(F.col("text")), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     return (tagged.join(odds, same, "left")
             .withColumn("probability", F.coalesce("_probability", F.lit(0.0)))
-            .withColumn("sampled", draw < F.col("probability"))
-            .drop("_probability", *[f"_{d}" for d in DIMENSIONS]))
+            .withColumn("sampled", F.col("_draw") < F.col("probability"))
+            .drop("_draw", "_probability", *[f"_{d}" for d in DIMENSIONS]))
