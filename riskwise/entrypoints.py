@@ -16,7 +16,7 @@ from riskwise.operators import (activity, chargebacks, fraud, funnel, lineage, m
                                 mart_tests, model, quality, signups, sync)
 from riskwise.plans import activity_jobs, quality_jobs, signup_model, warehouse_builds
 from riskwise.session import warehouse_root
-from riskwise.sources.tables import Tables
+from riskwise.sources.tables import Tables, table_path
 
 
 # --------------------------------------------------------------------------- fraud marts
@@ -453,8 +453,14 @@ def _quality_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
             "activity_logs": t.activity_logs}
 
 
+def _as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The checked tables with the schema that their files have."""
+    return {n: spark.read.parquet(table_path(data_dir, n)) for n in ("fraud_transactions", "fraud_users", "activity_logs")}
+
+
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_schema(Tables(spark, data_dir).fraud_transactions)
+    """The files' own schema against the expected one."""
+    return quality.check_schema(spark.read.parquet(table_path(data_dir, "fraud_transactions")))
 
 
 def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,11 +500,13 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_jobs.run_quality_suite(_quality_tables(spark, data_dir),
-                                          _fresh_root(spark, "data_quality_checks"))
+                                          _fresh_root(spark, "data_quality_checks"),
+                                          stored=_as_stored(spark, data_dir))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_summary(quality.quality_suite(_quality_tables(spark, data_dir)))
+    return quality.quality_summary(quality.quality_suite(
+        _quality_tables(spark, data_dir), stored=_as_stored(spark, data_dir)))
 
 
 def fraud_mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -549,9 +557,8 @@ def lineage_enabled_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _fresh_root(spark, "table_lineage")
-    warehouse_builds.lineage_enabled_etl(spark, data_dir, root)
-    return lineage.table_lineage(warehouse_builds.read_lineage_log(spark, root))
+    """Edges between tables in the warehouse's statement log."""
+    return lineage.table_lineage(Tables(spark, data_dir).sql_statements, "sql_text")
 
 
 # --------------------------------------------------------------------------- further reports

@@ -13,26 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "spread",
     "ts", "day", "as_col", "ratio", "pct", "round_half_up", "flag", "int_flag",
-    "normal_cdf", "hours_between", "days_between", "sunday_week", "monday_weekday",
+    "normal_cdf", "normal_tail", "hours_between", "days_between", "sunday_week", "monday_weekday",
     "code_points", "shannon_entropy", "count_where", "sum_where", "not_true", "is_true",
 ]
 
 
-def spread(df, per_core: int = 2):
-    """Round-robin ``df`` over the cluster when it arrived in fewer partitions
-    than there are cores (a small input read as one split).
-
-    CPU-heavy row work then runs on every core.  Large inputs, which already
-    come in many splits, pass through unchanged and are never shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * per_core)
-
-
 def as_col(value) -> Column:
     return value if isinstance(value, Column) else F.col(value)
 
@@ -119,23 +105,27 @@ def monday_weekday(col) -> Column:
     return F.weekday(as_col(col))
 
 
-# Abramowitz and Stegun 26.2.17 polynomial for the standard normal
-# distribution; absolute error below 7.5e-8.
-_AS_P = 0.2316419
-_AS_B = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+def normal_tail(col) -> Column:
+    """Upper tail 1 - Phi(x) of the standard normal distribution for x >= 0.
+
+    Below 3 by the power series of Phi around 0, beyond by the continued
+    fraction of the tail, so small tails keep their relative precision.
+    """
+    x = as_col(col).cast("double")
+    density = F.exp(-x * x / 2.0) / F.lit(math.sqrt(2.0 * math.pi))
+    series = F.lit(1.0)
+    for k in range(60, 0, -1):
+        series = F.lit(1.0) + series * x * x / F.lit(2.0 * k + 1.0)
+    fraction = x
+    for k in range(80, 0, -1):
+        fraction = x + F.lit(float(k)) / fraction
+    return F.when(x < 3, F.lit(0.5) - density * x * series).otherwise(density / fraction)
 
 
 def normal_cdf(col) -> Column:
     """Standard normal distribution function Phi(x) as a column expression."""
     x = as_col(col).cast("double")
-    ax = F.abs(x)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(_AS_P) * ax)
-    poly = F.lit(0.0)
-    for coef in reversed(_AS_B):
-        poly = (poly + F.lit(coef)) * t
-    pdf = F.exp(-ax * ax / 2.0) / F.lit(math.sqrt(2.0 * math.pi))
-    upper_tail = pdf * poly
-    return F.when(x >= 0, F.lit(1.0) - upper_tail).otherwise(upper_tail)
+    return F.when(x >= 0, F.lit(1.0) - normal_tail(F.abs(x))).otherwise(normal_tail(F.abs(x)))
 
 
 def code_points(col) -> Column:

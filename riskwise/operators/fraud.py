@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwise.functions import (count_where, days_between, flag, hours_between, is_true,
-                                ratio, spread, ts)
+                                ratio, ts)
 from riskwise.operators.velocity import trailing_frames
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
@@ -78,7 +78,6 @@ def txn_features(stg_txns: DataFrame) -> DataFrame:
     """
     payload = ["transaction_id", "user_id", "device_id", "amount", "currency",
                "payment_method", "country_code", "created_at"]
-    stg_txns = spread(stg_txns)
     velocity = trailing_frames(stg_txns, key="user_id", time_col="created_at",
                                value_col="amount", frames={"1h": 3600, "24h": 86400},
                                sum_frame="24h", payload=payload)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskwise.functions import count_where, normal_cdf, ratio, round_half_up
+from riskwise.functions import count_where, normal_tail, ratio, round_half_up
 
 # Funnel stages in order: order, label, short name.
 STAGES = [
@@ -166,7 +166,7 @@ def ab_significance(results: DataFrame, control: str = "control", metric: str =
     pooled = (F.col("c1") + F.col("c2")) / (F.col("n1") + F.col("n2"))
     se = F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / F.col("n1") + F.lit(1.0) / F.col("n2")))
     z = F.when(se == 0, F.lit(0.0)).otherwise((p2 - p1) / se)
-    p_value = F.lit(2.0) * (F.lit(1.0) - normal_cdf(F.abs(z)))
+    p_value = F.lit(2.0) * normal_tail(F.abs(z))
     lift = F.when(p1 == 0, F.lit(0.0)).otherwise(F.lit(100.0) * (p2 - p1) / p1)
     margin = F.lit(1.96) * F.sqrt(p1 * (1 - p1) / F.col("n1") + p2 * (1 - p2) / F.col("n2"))
     return b.select(

@@ -92,12 +92,12 @@ OUTPUT_PATTERN = (r"(?i)\b(?:insert\s+(?:into|overwrite)(?:\s+table)?|create\s+(
 def table_lineage(statements: DataFrame, text_col: str = "statement") -> DataFrame:
     """One (input_table, output_table) edge per pair found in each statement.
 
-    Names are lower-cased and de-duplicated per statement.  The heuristic
+    Names are lower-cased and de-duplicated per statement; a table that feeds
+    itself has an edge too, and NULL statements have none.  The heuristic
     also reports CTE names and ``EXTRACT(x FROM col)`` columns as inputs.
     """
     text = F.col(text_col)
     ins = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(INPUT_PATTERN), 1), F.lower))
     outs = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(OUTPUT_PATTERN), 1), F.lower))
     per = statements.select(F.explode(outs).alias("output_table"), ins.alias("_ins"))
-    edges = per.select(F.explode("_ins").alias("input_table"), "output_table")
-    return edges.filter(F.col("input_table") != F.col("output_table")).distinct()
+    return per.select(F.explode("_ins").alias("input_table"), "output_table").distinct()

@@ -30,7 +30,8 @@ def conflicting_keys(batch: DataFrame, keys: list[str]) -> DataFrame:
     Rows are compared by a 64-bit hash of all columns, so the check shuffles
     only the keys and one long per row.
     """
-    h = F.xxhash64(*[F.col(c) for c in batch.columns])
+    # the hash skips NULLs, so each column's NULL flag goes in as well
+    h = F.xxhash64(*[x for c in batch.columns for x in (F.col(c).isNull(), F.col(c))])
     return (batch.select(*keys, h.alias("_h")).groupBy(*keys)
             .agg(F.min("_h").alias("_lo"), F.max("_h").alias("_hi"))
             .filter(F.col("_lo") != F.col("_hi")))

@@ -208,7 +208,10 @@ def boosted_tree_params(min_leaf_weight: float | None = None, min_leaf_rows: int
         params["minInstancesPerNode"] = int(min_leaf_rows)
     if min_leaf_weight is not None and total_weight:
         # MLlib states the leaf-weight floor as a fraction of the total weight
-        params["minWeightFractionPerNode"] = min(0.49, float(min_leaf_weight) / float(total_weight))
+        share = float(min_leaf_weight) / float(total_weight)
+        if share >= 0.5:
+            raise ValueError(f"a leaf of weight {min_leaf_weight} is half of all rows ({total_weight}) or more")
+        params["minWeightFractionPerNode"] = share
     return params
 
 

@@ -67,10 +67,11 @@ def anonymize_table(df: DataFrame, mapping: DataFrame, key: str, pii_fields: lis
 
 
 def mark_anonymized(accounts: DataFrame, mapping: DataFrame, as_of, key: str = "account_id") -> DataFrame:
-    """Stamp ``anonymized_at`` and blank name and email of the mapped accounts."""
+    """Stamp ``anonymized_at`` and blank every personal field of the mapped accounts."""
     m = mapping.select(F.col("account_id").alias("_acct"), F.lit(True).alias("_hit"))
     j = accounts.join(m, accounts[key] == m["_acct"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    repl = {"anonymized_at": ts(as_of), "email": F.lit(ERASED_EMAIL), "name": F.lit(ERASED_NAME)}
+    repl = {"anonymized_at": ts(as_of), "email": F.lit(ERASED_EMAIL), "name": F.lit(ERASED_NAME),
+            "phone": F.lit(FIXED_PHONE), "address": F.lit(FIXED_ADDRESS)}
     return j.select(*[F.when(hit, repl[c].cast(accounts.schema[c].dataType)).otherwise(accounts[c]).alias(c)
                       if c in repl else accounts[c].alias(c) for c in accounts.columns])

@@ -167,19 +167,21 @@ def _row(table: str, check: str, column, status: Column, observed: Column) -> li
 
 
 def quality_suite(tables: dict[str, DataFrame], rules: list[TableRules] = DEFAULT_RULES,
-                  as_of=DEFAULT_AS_OF) -> DataFrame:
+                  as_of=DEFAULT_AS_OF, stored: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run every declared rule; one result row per check.
 
     The 'values' rules of a table (NULL share, range, accepted values) are
     fused into one aggregate, and a failing one only warns.  A table with no
     usable timestamp fails its freshness check instead of stopping the run.
+    ``stored`` has tables with the schema of their files, where ``tables`` were
+    read with a declared one; schema rules look at those.
     """
     spark: SparkSession = next(iter(tables.values())).sparkSession
     parts: list[DataFrame] = []
     for r in rules:
         df = tables[r.name]
         if r.schema is not None:
-            sc = check_schema(df, r.schema)
+            sc = check_schema((stored or {}).get(r.name, df), r.schema)
             parts.append(sc.agg(count_where(F.col("status") == "failed").alias("bad"),
                                 F.sort_array(F.collect_list(F.when(F.col("status") == "failed",
                                                                    F.col("column_name")))).alias("cols"))

@@ -68,9 +68,10 @@ def top_shops(usage: DataFrame, as_of, k: int = 10, days: int = 30) -> DataFrame
 # --------------------------------------------------------------------------- sending
 
 def sending_stats_30d(emails: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Per account: sent emails of the last ``days`` days, total and by type."""
+    """Per account: sent emails of the ``days`` days up to ``as_of``, total and by type."""
     end = ts(as_of)
     recent = emails.filter((F.col("created_at") >= F.timestamp_add("DAY", F.lit(-days), end))
+                           & (F.col("created_at") <= end)
                            & (F.col("status") == "sent"))
     agg = recent.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("emails_30d"),

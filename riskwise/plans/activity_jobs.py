@@ -26,8 +26,8 @@ BACKFILL_LOG_SCHEMA = ("run_id string, table_name string, chunk_no int, chunk_st
                        "logged_at timestamp_ntz")
 
 
-def _run_id(as_of) -> str:
-    return "asof_" + "".join(ch for ch in str(as_of) if ch.isdigit())
+def _run_id(start, as_of) -> str:
+    return "_".join("".join(ch for ch in str(t) if ch.isdigit()) for t in (start, as_of))
 
 
 def _ledger(raw_ledger: DataFrame, root: str) -> DataFrame:
@@ -40,38 +40,19 @@ def _ledger(raw_ledger: DataFrame, root: str) -> DataFrame:
     return raw_ledger.unionByName(appended.to(schemas.SYNC_CONTROL))
 
 
-def _load_once(rows: DataFrame, batch_path: str, ledger_rows: DataFrame, ledger_path: str,
-               partition_by: list[str] | None = None, range_cols: list[str] | None = None) -> bool:
-    """Append ``rows`` as one committed batch, then the ledger rows.
-
-    Returns False when the batch had already committed (a rerun or a
-    restart after the load), in which case only missing ledger rows are
-    written.
-    """
-    out = rows
-    if range_cols:
-        out = out.repartitionByRange(*[F.col(c) for c in range_cols]).sortWithinPartitions(*range_cols)
-    loaded = write_once(out, batch_path, partition_by)
-    write_once(ledger_rows, ledger_path)
-    return loaded
-
-
 def sync_activity_logs(logs: DataFrame, raw_ledger: DataFrame, root: str, start=SY.DEFAULT_START,
                        as_of=SY.DEFAULT_AS_OF) -> DataFrame:
     """Copy the unfinished days' new rows into ``<root>/copy``; return this run's rows."""
     spark = logs.sparkSession
     ledger = _ledger(raw_ledger, root)
-    run = _run_id(as_of)
+    run = _run_id(start, as_of)
     batch = f"{root}/copy/run={run}"
-    # pending work is fixed before the load: rows and ledger rows come from
-    # the same ledger state
     rows = SY.incremental_extract(logs, ledger, start, as_of)
-    progress = SY.sync_progress(logs, ledger, start, as_of)
-    if exists(spark, f"{batch}/_SUCCESS"):
-        _load_once(rows, batch, progress, f"{root}/ledger/run={run}")
-        return spark.createDataFrame([], schemas.ACTIVITY_LOGS)
-    _load_once(rows, batch, progress, f"{root}/ledger/run={run}")
-    return spark.read.schema(schemas.ACTIVITY_LOGS).parquet(batch)
+    loaded = write_once(rows, batch)
+    copied = spark.read.schema(schemas.ACTIVITY_LOGS).parquet(batch)
+    # the ledger states what was committed: rows may have arrived since
+    write_once(SY.sync_progress(copied, ledger, start, as_of), f"{root}/ledger/run={run}")
+    return copied if loaded else spark.createDataFrame([], schemas.ACTIVITY_LOGS)
 
 
 def sync_to_event_store(logs: DataFrame, raw_ledger: DataFrame, root: str, start=SY.DEFAULT_START,
@@ -80,17 +61,15 @@ def sync_to_event_store(logs: DataFrame, raw_ledger: DataFrame, root: str, start
     partitioned by month and ordered by (created_at, id) within partitions."""
     spark = logs.sparkSession
     ledger = _ledger(raw_ledger, root)
-    run = _run_id(as_of)
+    run = _run_id(start, as_of)
     batch = f"{root}/store/run={run}"
     rows = SY.incremental_extract(logs, ledger, start, as_of, revisit=True)
-    progress = SY.sync_progress(logs, ledger, start, as_of, revisit=True)
     already = exists(spark, f"{batch}/_SUCCESS")
     if not already:
         write_event_log(rows, batch)
-    _load_once(rows, batch, progress, f"{root}/ledger/run={run}")
-    if already:
-        return spark.createDataFrame([], schemas.ACTIVITY_LOGS)
-    return spark.read.parquet(batch).select(*LOG_COLUMNS)
+    copied = spark.read.schema(schemas.ACTIVITY_LOGS).parquet(batch).select(*LOG_COLUMNS)
+    write_once(SY.sync_progress(copied, ledger, start, as_of, revisit=True), f"{root}/ledger/run={run}")
+    return spark.createDataFrame([], schemas.ACTIVITY_LOGS) if already else copied
 
 
 def upsert_activity_logs(batch: DataFrame, root: str, name: str = "activity_logs_merged") -> DataFrame:

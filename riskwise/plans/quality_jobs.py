@@ -14,10 +14,11 @@ from riskwise.sources.sinks import publish_table, read_published, write_text
 
 
 def run_quality_suite(tables: dict[str, DataFrame], root: str, rules=Q.DEFAULT_RULES,
-                      as_of=Q.DEFAULT_AS_OF) -> DataFrame:
+                      as_of=Q.DEFAULT_AS_OF,
+                      stored: dict[str, DataFrame] | None = None) -> DataFrame:
     """Results are written once, then summarised from the written table."""
     spark = next(iter(tables.values())).sparkSession
-    publish_table(Q.quality_suite(tables, rules, as_of), root, "quality_results")
+    publish_table(Q.quality_suite(tables, rules, as_of, stored), root, "quality_results")
     results = read_published(spark, root, "quality_results")
     summary = Q.quality_summary(results)
     s = summary.first()

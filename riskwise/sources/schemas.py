@@ -92,7 +92,10 @@ SYNC_CONTROL = struct(
     "table_name string, sync_date date, last_max_id bigint, is_finished boolean, "
     "synced_at timestamp_ntz")
 
+SQL_STATEMENTS = struct("statement_id bigint, sql_text string, executed_at timestamp_ntz")
+
 TABLES: dict[str, T.StructType] = {
+    "sql_statements": SQL_STATEMENTS,
     "fraud_transactions": FRAUD_TRANSACTIONS,
     "fraud_users": FRAUD_USERS,
     "devices": DEVICES,

@@ -144,7 +144,7 @@ def write_event_log(df: DataFrame, path: str, time_col: str = "created_at", key:
     if json_col in df.columns and not isinstance(df.schema[json_col].dataType, T.StringType):
         out = out.withColumn(json_col, F.to_json(F.col(json_col)))
     out = out.withColumn("month", F.date_format(time_col, "yyyy-MM"))
-    (out.repartitionByRange(F.col(time_col), F.col(key)).sortWithinPartitions(time_col, key)
+    (out.repartitionByRange(F.col(time_col), F.col(key)).sortWithinPartitions("month", time_col, key)
      .write.mode("append").partitionBy("month").parquet(path))
 
 

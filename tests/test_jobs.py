@@ -110,7 +110,7 @@ def test_sync_second_run_appends_nothing(spark, scratch, sf0001):
 def test_sync_restart_after_load_skips_rows(spark, scratch, sf0001):
     t = Tables(spark, sf0001)
     root = _root(scratch, "sync_restart")
-    run = activity_jobs._run_id(SY.DEFAULT_AS_OF)
+    run = activity_jobs._run_id(SY.DEFAULT_START, SY.DEFAULT_AS_OF)
     rows = SY.incremental_extract(t.activity_logs, t.sync_control)
     # the load committed but the run died before writing its ledger rows
     rows.write.parquet(f"{root}/copy/run={run}")

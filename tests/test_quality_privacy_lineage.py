@@ -58,7 +58,8 @@ def test_table_lineage_edges(spark):
     logs = spark.createDataFrame([
         ("INSERT INTO Warehouse.Facts SELECT * FROM staging.orders o JOIN dim_users u ON o.u = u.id",),
         ("CREATE TABLE IF NOT EXISTS daily AS SELECT day FROM facts",),
+        ("insert into facts select * from facts",), (None,),
         ("SELECT 1",)], "statement string")
     edges = {(r["input_table"], r["output_table"]) for r in lineage.table_lineage(logs).collect()}
     assert edges == {("staging.orders", "warehouse.facts"), ("dim_users", "warehouse.facts"),
-                     ("facts", "daily")}
+                     ("facts", "daily"), ("facts", "facts")}
