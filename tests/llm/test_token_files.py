@@ -12,7 +12,8 @@ from riskwise.llm.token_files import WordCache, read_tokens, token_index, write_
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 TEXTS = ["", " ", "  ", "a", " a  b   c ", "tab\t space \n new\n\n line \n", "x \t y\xa0 z  w", "don't stop, 123!",
-         "naïve café 東京 🙂 \x1c \x1f", "<|endoftext|> and <|endoftext|>x", "a\0b \0 c", "trailing \n ", "\r\n \r\n a"]
+         "naïve café 東京 🙂 \x1c \x1f", "<|endoftext|> and <|endoftext|>x", "a\0b \0 c", "trailing \n ", "\r\n \r\n a",
+         "End.\nThe next, é.\n\nx.\n y!.\n,", "a,\t\nb.", "it's\n's.", "1.\n2,"]
 
 
 @pytest.mark.parametrize("n", [0, 1, 63, 129, 5000, 300000])
