@@ -7,6 +7,7 @@ themselves live in ``riskwise.operators`` and take DataFrames.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 
 from riskwise.operators import (activity, chargebacks, fraud, funnel, lineage, maintenance,
                                 mart_tests, model, quality, signups, sync)
-from riskwise.plans import activity_jobs, quality_jobs, signup_model, warehouse_builds
+from riskwise.plans import activity_jobs, privacy_jobs, quality_jobs, signup_model, warehouse_builds
 from riskwise.session import warehouse_root
 from riskwise.sources.tables import Tables, table_path
 
+ERASURE_AS_OF = "2025-01-01 00:00:00"
+
 
 # --------------------------------------------------------------------------- fraud marts
 
@@ -556,6 +559,17 @@ def lineage_enabled_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_builds.lineage_enabled_etl(spark, data_dir, _fresh_root(spark, "lineage_etl"))
 
 
+def gdpr_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mask forgotten accounts in every system that holds their data; rows masked per table.
+
+    Without the setting ``riskwise.erasure.secret``, a random key serves this run.
+    """
+    t = Tables(spark, data_dir)
+    held = {"personal_records": (t.personal_records, "account_id", ["name", "email", "phone", "address"])}
+    return privacy_jobs.gdpr_erasure(t.accounts, held, _fresh_root(spark, "gdpr_erasure"),
+                                     privacy_jobs.erasure_secret(spark, secrets.token_hex(32)), ERASURE_AS_OF, again=True)
+
+
 def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges between tables in the warehouse's statement log."""
     return lineage.table_lineage(Tables(spark, data_dir).sql_statements, "sql_text")

@@ -29,9 +29,13 @@ def _digest(account_id: Column, secret: str) -> Column:
     return F.sha2(F.concat(F.lit(secret), F.lit(":"), account_id.cast("string")), 256)
 
 
-def erasure_mapping(accounts: DataFrame, secret: str, key: str = "account_id") -> DataFrame:
-    """Pseudonyms for forgotten accounts that are not yet anonymised."""
-    todo = accounts.filter((F.col("status") == "forgotten") & F.col("anonymized_at").isNull())
+def erasure_mapping(accounts: DataFrame, secret: str, key: str = "account_id", again: bool = False) -> DataFrame:
+    """Pseudonyms for forgotten accounts that are not yet anonymised.
+
+    With ``again``, accounts anonymised earlier are included, so that rows
+    which an earlier run missed, or a later import brought back, are masked too.
+    """
+    todo = accounts.filter((F.lower(F.trim("status")) == "forgotten") & (F.lit(again) | F.col("anonymized_at").isNull()))
     h = _digest(F.col(key), secret)
     letters = F.upper(F.translate(F.substring(h, 1, 8), "0123456789abcdef", "ghijklmnopabcdef"))
     return todo.select(
@@ -67,11 +71,11 @@ def anonymize_table(df: DataFrame, mapping: DataFrame, key: str, pii_fields: lis
 
 
 def mark_anonymized(accounts: DataFrame, mapping: DataFrame, as_of, key: str = "account_id") -> DataFrame:
-    """Stamp ``anonymized_at`` and blank every personal field of the mapped accounts."""
+    """Blank every personal field of the mapped accounts and stamp ``anonymized_at`` where it is not set."""
     m = mapping.select(F.col("account_id").alias("_acct"), F.lit(True).alias("_hit"))
     j = accounts.join(m, accounts[key] == m["_acct"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    repl = {"anonymized_at": ts(as_of), "email": F.lit(ERASED_EMAIL), "name": F.lit(ERASED_NAME),
+    repl = {"anonymized_at": F.coalesce(accounts["anonymized_at"], ts(as_of).cast(accounts.schema["anonymized_at"].dataType)), "email": F.lit(ERASED_EMAIL), "name": F.lit(ERASED_NAME),
             "phone": F.lit(FIXED_PHONE), "address": F.lit(FIXED_ADDRESS)}
     return j.select(*[F.when(hit, repl[c].cast(accounts.schema[c].dataType)).otherwise(accounts[c]).alias(c)
                       if c in repl else accounts[c].alias(c) for c in accounts.columns])

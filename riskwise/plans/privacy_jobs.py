@@ -21,11 +21,12 @@ def erasure_secret(spark, default: str | None = None) -> str:
 
 
 def gdpr_erasure(accounts: DataFrame, pii_tables: dict[str, tuple[DataFrame, str, list[str]]],
-                 root: str, secret: str, as_of) -> DataFrame:
+                 root: str, secret: str, as_of, again: bool = False) -> DataFrame:
     """Publish masked versions of every PII table and of the accounts table.
 
     ``pii_tables`` maps a table name to (rows, account key column, personal
-    fields).  Returns per table the number of rows that were masked.  The
+    fields); ``again`` also covers accounts that were anonymised earlier.
+    Returns per table the number of rows that were masked.  The
     mapping is written once and reused by every table.
     """
     spark = accounts.sparkSession
@@ -33,7 +34,7 @@ def gdpr_erasure(accounts: DataFrame, pii_tables: dict[str, tuple[DataFrame, str
     for name, (df, key, fields) in pii_tables.items():
         for f in fields:
             P._rule(f)
-    publish_table(P.erasure_mapping(accounts, secret), root, "erasure_mapping")
+    publish_table(P.erasure_mapping(accounts, secret, again=again), root, "erasure_mapping")
     mapping = read_published(spark, root, "erasure_mapping")
     ids = mapping.select(F.col("account_id").alias("_acct"))
     counts = []

@@ -94,7 +94,17 @@ SYNC_CONTROL = struct(
 
 SQL_STATEMENTS = struct("statement_id bigint, sql_text string, executed_at timestamp_ntz")
 
+ACCOUNTS = struct(
+    "account_id bigint, name string, email string, phone string, address string, status string, "
+    "anonymized_at timestamp_ntz, created_at timestamp_ntz")
+
+PERSONAL_RECORDS = struct(
+    "record_id bigint, system string, account_id bigint, name string, email string, phone string, "
+    "address string, created_at timestamp_ntz")
+
 TABLES: dict[str, T.StructType] = {
+    "accounts": ACCOUNTS,
+    "personal_records": PERSONAL_RECORDS,
     "sql_statements": SQL_STATEMENTS,
     "fraud_transactions": FRAUD_TRANSACTIONS,
     "fraud_users": FRAUD_USERS,

@@ -9,7 +9,8 @@ from riskwise import entrypoints
 from riskwise.functions import normal_tail
 from riskwise.operators import maintenance, model, privacy, rollups
 from riskwise.operators import sync as SY
-from riskwise.plans import activity_jobs
+from riskwise.plans import activity_jobs, privacy_jobs
+from riskwise.sources.sinks import read_published
 from riskwise.sources.tables import Tables
 
 
@@ -74,3 +75,21 @@ def test_a_sync_without_new_rows_and_the_order_in_its_files(spark, sf0001, scrat
         files.setdefault(r.file, []).append((r.created_at, r.id))
     assert files and all(f == sorted(f) for f in files.values())
     assert activity_jobs.sync_to_event_store(t.activity_logs.limit(0), t.sync_control, f"{scratch}/none").count() == 0
+
+
+def test_no_table_keeps_data_of_a_forgotten_account(spark, sf001, scratch):
+    t, root = Tables(spark, sf001), f"{scratch}/erasure"
+    fields = ["name", "email", "phone", "address"]
+    privacy_jobs.gdpr_erasure(t.accounts, {"records": (t.personal_records, "account_id", fields)}, root,
+                              "key made up for the test", "2025-01-01 00:00:00", again=True).collect()
+    forgotten = t.accounts.filter("lower(trim(status)) = 'forgotten'").select("account_id")
+    for name in ("records", "accounts"):
+        rows = read_published(spark, root, name).join(forgotten, "account_id").collect()
+        assert rows
+        for r in rows:
+            assert r["name"].startswith(("ANON_", "DELETED USER")) and r["email"].endswith("@anonymized.local")
+            assert (r["phone"], r["address"]) == ("000-000-0000", "REDACTED")
+    others = read_published(spark, root, "records").join(forgotten, "account_id", "left_anti").select(t.personal_records.columns)
+    assert others.exceptAll(t.personal_records).isEmpty()
+    stamped = read_published(spark, root, "accounts").join(forgotten, "account_id")
+    assert stamped.filter("anonymized_at IS NULL").isEmpty()
