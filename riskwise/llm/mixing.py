@@ -13,8 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskwise.llm.common import text_id
-from riskwise.session import checkpoint_root
+from riskwise.llm.common import text_id, written
 
 DIMENSIONS = ("source", "lang", "topic")
 
@@ -57,16 +56,20 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], share_kept: float = 0.
     ``share``.  The expected total is ``share_kept`` of all tokens.  No
     probability exceeds 1: what a small cell cannot give, the others make up
     for in the next rounds.  Fitting ends when every marginal is within
-    ``tolerance`` of its share, or after ``rounds``.  Values without a target
-    get probability 0; NULL is a value like any other.
+    ``tolerance`` of its share, when the marginals no longer get nearer (small
+    cells may be unable to give what is wanted), or after ``rounds``.  Values
+    without a target get probability 0; NULL is a value like any other.
+
+    Each step starts from a written table: a checkpointed one would carry the
+    constraints of all joins before it, which double with every step.
     """
-    checkpoint_root(cells.sparkSession)
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     wanted = cells.withColumn("odds", F.lit(float(share_kept)))
     for d, shares in targets.items():
         goal = shares.select(F.col(d).alias("_value"), (F.col("share") * total * share_kept).alias(f"goal_{d}"))
         wanted = wanted.join(goal, F.col(d).eqNullSafe(F.col("_value")), "left").drop("_value")
-    state = wanted.fillna(0.0, [f"goal_{d}" for d in targets]).checkpoint()
+    state = written(wanted.fillna(0.0, [f"goal_{d}" for d in targets]))
+    last = float("inf")
     for _ in range(rounds):
         expected = F.sum(F.col("tokens") * F.least("odds", F.lit(1.0)))
         off = []
@@ -78,10 +81,12 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], share_kept: float = 0.
                                (F.abs(F.col("_goal") - F.col("_now")) / max(total, 1)).alias(f"off_{d}"))
             state = (state.drop(f"off_{d}").join(step, F.col(d).eqNullSafe(F.col("_value")), "left")
                      .withColumn("odds", F.col("odds") * F.col("_step")).drop("_value", "_step"))
-            state = state.checkpoint()
+            state = written(state)
             off.append(F.max(f"off_{d}"))
-        if (state.agg(F.greatest(*off, F.lit(0.0))).first()[0] or 0) <= tolerance:
+        worst = state.agg(F.greatest(*off, F.lit(0.0))).first()[0] or 0.0
+        if worst <= tolerance or abs(last - worst) <= tolerance / 10:
             break
+        last = worst
     return state.select(*cells.columns, F.least("odds", F.lit(1.0)).alias("probability"))
 
 
@@ -97,7 +102,7 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, power: flo
     draw = F.pmod(F.xxhash64("doc_id", text_id(F.col("text")), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     tagged = (docs.withColumn("topic", topic_of(F.col("text"))).withColumn("n_tokens", token_weight(F.col("text")))
               .withColumn("_draw", draw))
-    cells = tagged.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).checkpoint()
+    cells = written(tagged.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")))
     if targets is None:
         powers = {"source": power, "lang": power, "topic": 1.0}
         targets = {d: tempered_shares(cells, d, p) for d, p in powers.items()}

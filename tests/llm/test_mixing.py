@@ -22,6 +22,20 @@ def test_raked_cells_meet_marginals(spark):
             assert abs(sums[value] / total - share) < 1e-3
 
 
+def test_targets_beyond_what_a_cell_holds(spark):
+    cells = spark.createDataFrame([("a", 10), ("b", 990)], "source string, tokens long")
+    half = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "source string, share double")
+    got = {r.source: r.probability for r in rake(cells, {"source": half}, share_kept=0.8).collect()}
+    assert got["a"] == 1 and abs(got["b"] - 400 / 990) < 1e-9
+
+
+def test_many_cells_with_missing_values(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    got = mix(docs)
+    assert got.count() == docs.count()
+    assert got.filter("probability IS NULL OR probability < 0 OR probability > 1").isEmpty()
+
+
 def test_draw_repeats_and_follows_probabilities(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     first, second = ({r.doc_id: (r.probability, r.sampled) for r in mix(d).collect()}
