@@ -68,7 +68,10 @@ def _signature(found: np.ndarray) -> tuple[int, int]:
 
 
 def _slot_counts(docs: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bits of the slots that two or more different sets fill, and of groups of 16 slots with a very frequent one."""
+    """Bits of the slots that two or more different sets fill, and of groups of 16 slots with a very frequent one.
+
+    A slot passes on as many texts as make it very frequent: more would not change its bits.
+    """
     shift = np.uint64(64 - bits)
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,6 +82,8 @@ def _slot_counts(docs: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
                 owner = np.uint64(_signature(found)[0] & 0xFFFF)
                 parts.append((found >> shift) << np.uint64(16) | owner)
             keys = np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
+            slot = keys >> np.uint64(16)
+            keys = keys[np.arange(len(keys)) - np.searchsorted(slot, slot) < FREQUENT]
             block = (keys >> np.uint64(32)).astype(np.int64)
             starts = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(keys) else []
             low = keys.astype(np.uint32)
