@@ -105,7 +105,7 @@ def fct_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chargeback_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     cb, pay = _cb_staged(spark, data_dir)
-    return chargebacks.chargeback_daily_summary(chargebacks.fct_chargebacks(cb, pay), pay)
+    return chargebacks.chargeback_daily_summary(chargebacks.with_losses(cb), pay)
 
 
 def chargeback_rolling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ aggregate (partially aggregated before the shuffle) rather than a window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,24 +33,37 @@ def latest_versions(logs: DataFrame, columns: list[str] | None = None) -> DataFr
     return latest.select("id", *[F.col(f"_v.{c}").alias(c) for c in keep])
 
 
+def latest_in_range(logs: DataFrame, columns: list[str], start: Column, end: Column | None = None) -> DataFrame:
+    """Latest versions whose ``created_at`` lies in [start, end).
+
+    Such an id has a version in the range, so only ids with one are looked at:
+    the range is pushed to the scan that finds them, and the other rows leave
+    before versions are compared.
+    """
+    inside = F.col("created_at") >= start
+    if end is not None:
+        inside &= F.col("created_at") < end
+    ids = logs.filter(inside).select(F.col("id").alias("_id"))
+    some = logs.select(*columns).join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    return latest_versions(some, columns).filter(inside)
+
+
 def event_counts_daily(logs: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Events per day and name with created_at in [as_of - days, as_of)."""
-    ev = latest_versions(logs, ["id", "event_name", "created_at", "updated_at"])
     end = ts(as_of)
     start = F.timestamp_add("DAY", F.lit(-days), end)
-    return (ev.filter((F.col("created_at") >= start) & (F.col("created_at") < end))
+    return (latest_in_range(logs, ["id", "event_name", "created_at", "updated_at"], start, end)
             .groupBy(F.to_date("created_at").alias("day"), "event_name")
             .agg(F.count(F.lit(1)).alias("events")))
 
 
 def user_activity_funnel(logs: DataFrame, as_of=DEFAULT_AS_OF, k: int = 100, days: int = 7) -> DataFrame:
     """Views, carts and purchases per user over the last ``days``; top k by purchases."""
-    ev = latest_versions(logs, ["id", "user_id", "event_name", "created_at", "updated_at"])
     end = ts(as_of)
     start = F.timestamp_add("DAY", F.lit(-days), end)
+    ev = latest_in_range(logs, ["id", "user_id", "event_name", "created_at", "updated_at"], start, end)
     name = F.col("event_name")
-    per_user = (ev.filter((F.col("created_at") >= start) & (F.col("created_at") < end)
-                          & F.col("user_id").isNotNull())
+    per_user = (ev.filter(F.col("user_id").isNotNull())
                 .groupBy("user_id").agg(count_where(name == "page_view").alias("views"),
                                         count_where(name == "add_to_cart").alias("carts"),
                                         count_where(name == "purchase").alias("purchases"))
@@ -80,10 +93,10 @@ def json_member_text(col, key: str):
 
 def events_by_property(logs: DataFrame, key: str = "source", as_of=DEFAULT_AS_OF) -> DataFrame:
     """Event counts per value of one JSON property since yesterday's midnight."""
-    ev = latest_versions(logs, ["id", "properties", "created_at", "updated_at"])
     since = F.date_sub(F.to_date(ts(as_of)), 1).cast("timestamp_ntz")
     value = F.coalesce(json_member_text(F.col("properties"), key), F.lit(""))
-    return (ev.filter(F.col("created_at") >= since).groupBy(value.alias("value"))
+    return (latest_in_range(logs, ["id", "properties", "created_at", "updated_at"], since)
+            .groupBy(value.alias("value"))
             .agg(F.count(F.lit(1)).alias("events")))
 
 
@@ -98,9 +111,8 @@ def fill_date_gaps(logs: DataFrame, start="2024-01-01", end="2024-12-31") -> Dat
     spine = names.select(F.explode(F.when(s <= e, F.sequence(s, e))
                                    .otherwise(F.array().cast("array<date>"))).alias("day"),
                          "event_name")
-    ev = latest_versions(logs, ["id", "event_name", "created_at", "updated_at"])
-    counts = (ev.filter((F.col("created_at") >= s.cast("timestamp_ntz"))
-                        & (F.col("created_at") < F.date_add(e, 1).cast("timestamp_ntz")))
+    counts = (latest_in_range(logs, ["id", "event_name", "created_at", "updated_at"],
+                              s.cast("timestamp_ntz"), F.date_add(e, 1).cast("timestamp_ntz"))
               .groupBy(F.to_date("created_at").alias("day"), "event_name")
               .agg(F.count(F.lit(1)).alias("events")))
     return (spine.join(counts, ["day", "event_name"], "left")

@@ -119,14 +119,26 @@ def stg_chargebacks(raw: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- marts
 
-def fct_chargebacks(stg_cb: DataFrame, stg_pay: DataFrame) -> DataFrame:
-    """Chargeback fact with payment risk level and device, calendar parts and losses."""
-    pay = stg_pay.select(F.col("transaction_id").alias("_tid"), "country_risk_level", "device_type")
-    j = stg_cb.join(pay, stg_cb["transaction_id"] == pay["_tid"], "left")
-    cbd = F.col("chargeback_date")
+def with_losses(stg_cb: DataFrame) -> DataFrame:
+    """Staged chargebacks with the amount lost for good and the amount recovered."""
     won = is_true("dispute_won")
     amount = F.col("chargeback_amount")
     zero = F.lit(0).cast("decimal(18,2)")
+    return stg_cb.select("*", F.when(won, zero).otherwise(amount).alias("net_chargeback_loss"),
+                         F.when(won, amount).otherwise(zero).alias("recovered_amount"))
+
+
+def fct_chargebacks(stg_cb: DataFrame, stg_pay: DataFrame) -> DataFrame:
+    """Chargeback fact with payment risk level and device, calendar parts and losses.
+
+    Few payments are charged back; the semi-join on their ids (broadcast while
+    they are few) keeps the rest off the shuffle.
+    """
+    charged = stg_cb.select("transaction_id")
+    pay = stg_pay.join(charged, "transaction_id", "left_semi").select(
+        F.col("transaction_id").alias("_tid"), "country_risk_level", "device_type")
+    j = with_losses(stg_cb).join(pay, F.col("transaction_id") == F.col("_tid"), "left")
+    cbd = F.col("chargeback_date")
     return j.select(
         "chargeback_id", "transaction_id", "customer_id", "transaction_date", "chargeback_date",
         "chargeback_date_day", "resolution_date",
@@ -138,13 +150,16 @@ def fct_chargebacks(stg_cb: DataFrame, stg_pay: DataFrame) -> DataFrame:
         "is_fraud_chargeback", "payment_method", "country_code", "plan_name", "was_3ds_enabled",
         "was_recurring", "country_risk_level", "device_type", "dispute_filed", "dispute_won",
         "dispute_outcome", "chargeback_status", "days_to_chargeback", "days_to_resolution",
-        F.when(won, zero).otherwise(amount).alias("net_chargeback_loss"),
-        F.when(won, amount).otherwise(zero).alias("recovered_amount"),
+        "net_chargeback_loss", "recovered_amount",
     )
 
 
-def chargeback_daily_summary(fct: DataFrame, stg_pay: DataFrame) -> DataFrame:
-    """Per payment day: volume and revenue, plus chargebacks filed that day."""
+def chargeback_daily_summary(losses: DataFrame, stg_pay: DataFrame) -> DataFrame:
+    """Per payment day: volume and revenue, plus chargebacks filed that day.
+
+    ``losses`` is the chargeback fact or, as no column of the payment is
+    needed, the staged chargebacks ``with_losses``.
+    """
     pay = stg_pay.groupBy(F.col("transaction_date_day").alias("date")).agg(
         F.count(F.lit(1)).alias("total_transactions"),
         _plain_sum("amount").alias("total_revenue"),
@@ -152,7 +167,7 @@ def chargeback_daily_summary(fct: DataFrame, stg_pay: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("unique_customers"),
     )
     cat = F.lower("reason_category")
-    cb = fct.groupBy(F.col("chargeback_date_day").alias("date")).agg(
+    cb = losses.groupBy(F.col("chargeback_date_day").alias("date")).agg(
         F.count(F.lit(1)).alias("total_chargebacks"),
         _money_sum("chargeback_amount").alias("chargeback_amount"),
         _money_sum("net_chargeback_loss").alias("net_loss"),

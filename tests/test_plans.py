@@ -42,3 +42,13 @@ def test_plan_shape(spark, sf0001, name):
         if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
             below = [n.nodeName() for n in _walk(node)][1:]
             assert any(b in SMALL_INPUTS for b in below), f"{name}: global window over raw rows"
+
+
+def test_small_answers_leave_the_large_table_early(spark, sf001):
+    # payments and log rows outside the answer go before any join or aggregate of whole rows
+    fact = entrypoints.fct_chargebacks(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in fact
+    summary = entrypoints.chargeback_daily_summary(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert summary.count("Relation") == 2
+    counts = entrypoints.event_counts_daily(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in counts
