@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskwise.operators import activity
 from riskwise.operators import rollups as R
-from riskwise.sources.sinks import current_version, publish_table, read_published
+from riskwise.sources.sinks import current_version, publish_table, read_published, rebuild_table
 
 SNAPSHOT_SCHEMA = ("year_month date, account_id bigint, campaigns_total bigint, campaigns_sent bigint, "
                    "campaigns_draft bigint, campaigns_scheduled bigint, updated_at timestamp_ntz")
@@ -33,9 +33,15 @@ def load_integration_usage(shops: DataFrame, orders: DataFrame, root: str, as_of
 
 
 def rebuild_sending_stats(emails: DataFrame, root: str, as_of) -> DataFrame:
-    """Rebuild the 30-day sending table (replaced whole, atomically)."""
-    publish_table(R.sending_stats_30d(emails, as_of), root, "sending_stats_30d")
-    return read_published(emails.sparkSession, root, "sending_stats_30d")
+    """Rebuild the 30-day sending table (replaced whole, atomically).
+
+    A run without any statistics, as after a failed load of ``emails``, keeps
+    the table of the run before.
+    """
+    spark, name = emails.sparkSession, "sending_stats_30d"
+    rebuild_table(R.sending_stats_30d(emails, as_of), root, name,
+                  skip_if_empty=current_version(spark, root, name) is not None)
+    return read_published(spark, root, name)
 
 
 def campaigns_monthly_snapshot(campaigns: DataFrame, root: str, as_of, first_month=None) -> DataFrame:

@@ -153,14 +153,14 @@ def read_jdbc_range(spark: SparkSession, url: str, table: str, id_col: str, time
                     properties: dict | None = None) -> DataFrame:
     """Extract rows of a half-open day range above an id from a relational table.
 
-    The id range above ``after_id`` is split into ``partitions`` parallel
+    The ids that the wanted days hold are split into ``partitions`` parallel
     reads; the day filter and the id bound are pushed to the database.
     """
     opts = dict(properties or {})
-    bounds = (spark.read.jdbc(url, f"(SELECT MIN({id_col}) AS lo, MAX({id_col}) AS hi FROM {table} "
-                                   f"WHERE {id_col} > {int(after_id)}) b", properties=opts).first())
-    lo, hi = (bounds["lo"], bounds["hi"]) if bounds else (None, None)
     where = (f"{time_col} >= '{day_start}' AND {time_col} < '{day_end}' AND {id_col} > {int(after_id)}")
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({id_col}) AS lo, MAX({id_col}) AS hi FROM {table} WHERE {where}) b",
+                             properties=opts).toDF("lo", "hi").first()
+    lo, hi = (bounds["lo"], bounds["hi"]) if bounds else (None, None)
     query = f"(SELECT * FROM {table} WHERE {where}) src"
     if lo is None:
         return spark.read.jdbc(url, query, properties=opts)

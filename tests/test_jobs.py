@@ -151,6 +151,17 @@ def test_rebuild_can_keep_the_old_table_when_empty(spark, scratch):
     assert read_published(spark, root, "t").count() == 4
 
 
+def test_sending_statistics_survive_an_empty_load(spark, scratch):
+    from riskwise.plans.rollup_jobs import rebuild_sending_stats
+
+    root, as_of = _root(scratch, "sending"), "2025-01-01 00:00:00"
+    emails = spark.sql("""SELECT 1L AS id, 7L AS account_id, 'promo' AS type, 'sent' AS status,
+        TIMESTAMP_NTZ'2024-12-20 00:00:00' AS created_at""")
+    assert rebuild_sending_stats(emails.limit(0), root, as_of).count() == 0
+    assert rebuild_sending_stats(emails, root, as_of).count() == 1
+    assert rebuild_sending_stats(emails.limit(0), root, as_of).first()["emails_30d"] == 1
+
+
 def test_uncommitted_version_is_invisible(spark, scratch):
     root = _root(scratch, "uncommitted")
     publish_table(spark.range(3), root, "t")
