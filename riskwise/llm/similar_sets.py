@@ -31,8 +31,9 @@ from riskwise.llm.common import written
 from riskwise.llm.components import connected
 
 SHINGLE = 5
-#: Slots per shingle of the corpus, and the most slots there may be (2 ** 31: 256 MB as bits).
-SLOTS_PER_SHINGLE, MAX_BITS = 4, 31
+#: Slots per shingle of the corpus, at least, and the most slots there may be (2 ** 31: 256 MB as bits).
+#: With one, half of a text's own shingles stay alone in their slots, twice what keeps it out of the index.
+SLOTS_PER_SHINGLE, MAX_BITS = 1, 31
 #: Texts that make a shingle very frequent.
 FREQUENT = 64
 _LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
@@ -96,10 +97,10 @@ def _slot_counts(docs: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
         return pd.DataFrame({"block": group["block"].iloc[:1], "shared": [np.packbits(texts > 1).tobytes()],
                              "frequent": [np.packbits(texts.reshape(-1, 16).max(1) >= FREQUENT).tobytes()]})
 
-    rows = (docs.select("text").mapInPandas(fill, "block long, filled binary")
-            .groupBy("block").applyInPandas(total, "block long, shared binary, frequent binary"))
+    rows = written(docs.select("text").mapInPandas(fill, "block long, filled binary")
+                   .groupBy("block").applyInPandas(total, "block long, shared binary, frequent binary"))
     shared, frequent = np.zeros((1 << bits) // 8, np.uint8), np.zeros((1 << bits) // 128, np.uint8)
-    for row in rows.collect():
+    for row in rows.toLocalIterator():
         shared[row.block * 8192:][:8192] = np.frombuffer(row.shared, np.uint8)
         frequent[row.block * 512:][:512] = np.frombuffer(row.frequent, np.uint8)
     return shared, frequent
