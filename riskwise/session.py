@@ -42,8 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory); falls back to a folder under the SQL warehouse, which a cluster
-    configures on shared storage as well.
+    directory).  Only a local session may do without: it gets a folder under the
+    SQL warehouse, which on a cluster could be the driver's own disk.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if root is None:
@@ -51,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             root = jdir.get()
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = warehouse_root(spark).rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
