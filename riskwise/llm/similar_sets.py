@@ -71,33 +71,37 @@ def _signature(found: np.ndarray) -> tuple[int, int]:
 def _slot_counts(docs: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Bits of the slots that two or more different sets fill, and of groups of 16 slots with a very frequent one.
 
-    A slot passes on as many texts as make it very frequent: more would not change its bits.
+    Sets are told apart by 64 bits of their signature.  A slot passes on as many texts as make it very frequent:
+    more would not change its bits.
     """
     shift = np.uint64(64 - bits)
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
+            texts = {}
             for text in batch["text"]:
                 found = shingles(text)
-                owner = np.uint64(_signature(found)[0] & 0xFFFF)
-                parts.append((found >> shift) << np.uint64(16) | owner)
-            keys = np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
-            slot = keys >> np.uint64(16)
+                texts.setdefault(_signature(found)[0], found)
+            signs = np.fromiter(texts, np.int64, len(texts))
+            keys = np.unique(np.concatenate([(found >> shift) << np.uint64(32) | np.uint64(i)
+                                             for i, found in enumerate(texts.values())] or [np.zeros(0, np.uint64)]))
+            slot = keys >> np.uint64(32)
             keys = keys[np.arange(len(keys)) - np.searchsorted(slot, slot) < FREQUENT]
-            block = (keys >> np.uint64(32)).astype(np.int64)
-            starts = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(keys) else []
-            low = keys.astype(np.uint32)
-            yield pd.DataFrame({"block": block[starts] if len(keys) else np.zeros(0, np.int64),
-                                "filled": [x.tobytes() for x in np.split(low, starts[1:])] if len(keys) else []})
+            block = (keys >> np.uint64(48)).astype(np.int64)
+            starts = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(keys) else np.zeros(0, np.int64)
+            low, owner = (keys >> np.uint64(32)).astype(np.uint16), signs[(keys & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+            ends = np.append(starts[1:], len(keys))
+            yield pd.DataFrame({"block": block[starts], "filled": [low[i:j].tobytes() for i, j in zip(starts, ends)],
+                                "owners": [owner[i:j].tobytes() for i, j in zip(starts, ends)]})
 
     def total(group: pd.DataFrame) -> pd.DataFrame:
-        filled = np.unique(np.frombuffer(b"".join(group["filled"]), np.uint32))
-        texts = np.bincount(filled >> 16, minlength=1 << 16)
+        slot = np.frombuffer(b"".join(group["filled"]), np.uint16).astype(np.int64)
+        signs, owner = np.unique(np.frombuffer(b"".join(group["owners"]), np.int64), return_inverse=True)
+        texts = np.bincount(np.unique(slot * len(signs) + owner) // len(signs), minlength=1 << 16)
         return pd.DataFrame({"block": group["block"].iloc[:1], "shared": [np.packbits(texts > 1).tobytes()],
                              "frequent": [np.packbits(texts.reshape(-1, 16).max(1) >= FREQUENT).tobytes()]})
 
-    rows = written(docs.select("text").mapInPandas(fill, "block long, filled binary")
+    rows = written(docs.select("text").mapInPandas(fill, "block long, filled binary, owners binary")
                    .groupBy("block").applyInPandas(total, "block long, shared binary, frequent binary"))
     shared, frequent = np.zeros((1 << bits) // 8, np.uint8), np.zeros((1 << bits) // 128, np.uint8)
     for row in rows.toLocalIterator():

@@ -80,3 +80,10 @@ def test_one_document_of_each_class_stays(documents):
 def test_matches_all_pairs_on_corpus(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     assert result(docs) == by_hand([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()])
+
+
+def test_near_copies_with_partly_equal_signatures(documents):
+    # The signatures of these two sets have the same low 16 bits.
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, f"{text} e57"), (2, f"{text} e112")]
+    assert result(documents(rows)) == by_hand(rows) == {(1, 57, 1), (2, 57, 1)}
