@@ -100,18 +100,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit(rows: list[bytes], labels: np.ndarray, recall: float = 0.95, epochs: int = 12) -> Network | None:
-    """Train on labelled windows; every fifth calibrates and sets the threshold.
+    """Train on labelled windows; every fifth of either label calibrates and sets the threshold.
 
     The context of half the findings is blanked, so that the network learns
     what secrets look like, not only the names before them.  The threshold is
-    the highest that finds ``recall`` of the findings left out, but never under
-    one half.  With under ten findings or other strings there is no network.
+    the highest that finds ``recall`` of the findings left out, however low:
+    where findings are rare, even good scores are.  With under ten findings or
+    other strings there is no network.
     """
     labels = np.asarray(labels, float)
     if min(labels.sum(), len(labels) - labels.sum()) < 10:
         return None
     rng = np.random.default_rng(11)
-    chars, spare = _chars(rows), np.arange(len(rows)) % 5 == 0
+    chars, spare = _chars(rows), np.zeros(len(rows), bool)
+    for label in (0, 1):
+        spare[np.flatnonzero(labels == label)[::5]] = True
     chars[rng.random(len(rows)) < 0.5, :BEFORE] = 0
     net = Network(rng.normal(0, 0.2, (WIDTH, CLASSES, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS), 0.0)
     cost = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
@@ -136,7 +139,7 @@ def fit(rows: list[bytes], labels: np.ndarray, recall: float = 0.95, epochs: int
         net.slope = max(net.slope - 0.1 * float((error * margin).mean()), 0.05)
         net.offset -= 0.1 * float(error.mean())
     hits = np.sort(_sigmoid(net.slope * margin[known == 1] + net.offset))
-    net.threshold = max(0.5, float(hits[int((1 - recall) * len(hits))]) if len(hits) else 0.5)
+    net.threshold = float(hits[int((1 - recall) * len(hits))])
     return net
 
 

@@ -40,6 +40,15 @@ def test_network_tells_keys_from_names():
     assert sum(f and not t for f, t in zip(found, truth)) <= 0.05 * len(truth)
 
 
+def test_rare_findings_are_found():
+    # Made-up keys, of which one in ten is known to be a finding.
+    rng = random.Random(5)
+    rows = [(windows(t, *candidates(t)[0])[0], int(y and rng.random() < 0.1)) for t, y in made_up(rng, 6000)]
+    net = fit([w for w, _ in rows[:4000]], [y for _, y in rows[:4000]])
+    findings = [w for w, y in rows[4000:] if y]
+    assert (net.probability(findings) >= net.threshold).mean() >= 0.9
+
+
 def test_scan_of_odd_rows(documents):
     docs = documents([(1, None), (2, ""), (None, "token=abcdefgh"), (3, "token=abcdefgh"), (3, "token=abcdefgh")]).selectExpr("*", "1 AS spans")
     got = scan(docs, None).collect()
