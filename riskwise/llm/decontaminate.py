@@ -1,11 +1,11 @@
 """Find benchmark passages in training documents with a positional index.
 
-Every window of thirteen benchmark words is looked up by its rarest word: the
-postings of that word (document, position) are met with the window's words at
-their offsets from it.  Words that no document has drop their windows at once.
-Only postings of such rarest words leave the scan, each already checked
-against its neighbourhood, so the shuffle carries matches and one row per
-document.
+Every window of thirteen benchmark words is looked up by its rarest words: the
+postings of such a word (document, position) are met with the window's words at
+their offsets from it.  One word would do for exact matches; passages with a few
+words changed are found by those of the others that are still in place.
+Each posting is checked against its neighbourhood within the scan, so the
+shuffle carries matches and one row per document.
 """
 
 from __future__ import annotations
@@ -34,12 +34,14 @@ def _small(df: DataFrame, rows: int, bound: int) -> DataFrame:
     return F.broadcast(df) if rows <= bound else df
 
 
-def rarest_terms(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
+def rarest_terms(docs: DataFrame, benchmark: DataFrame, window: int = 13, near_share: float = 0.8) -> DataFrame:
     """The index of the benchmark: one row per word that stands for windows.
 
-    ``word`` at position ``at`` of the item is the rarest word of all windows
-    that start from ``first`` to ``last``; ``before`` (nearest first) and
-    ``after`` are the item's words around it.
+    ``word`` at position ``at`` of the item is among the rarest words of the
+    windows that start from ``first`` to ``last``; ``before`` (nearest first)
+    and ``after`` are the item's words around it.  A window has one such word
+    more than ``near_share`` lets change; those that no document has are left
+    out, as they count as changed.
     """
     items = written(benchmark.select("item_id", words_of(F.col("text")).alias("words"))
                     .filter(F.size("words") > 0).distinct())
@@ -53,10 +55,13 @@ def rarest_terms(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> Dat
              .withColumn("start", F.explode(F.sequence(
                  F.greatest(F.col("at") - F.col("width") + 1, F.lit(0)),
                  F.least(F.col("at"), F.size("words") - F.col("width"))))))
-    best = (spots.groupBy("item_id", "words", "width", "start")
-            .agg(F.min(F.struct("n", "at", "word")).alias("best")).filter("best.n > 0"))
+    around = F.least(F.size("words"), F.lit(2 * window - 1)) - 1
+    spare = (around - F.ceil(near_share * around)).cast("int")
+    rank = Window.partitionBy("item_id", "words", "start").orderBy("n", "word")
+    best = (spots.groupBy("item_id", "words", "width", "start", "n", "word").agg(F.min("at").alias("at"))
+            .withColumn("rank", F.row_number().over(rank)).filter((F.col("rank") <= spare + 1) & (F.col("n") > 0)))
     near = F.lit(window - 1)
-    return (best.groupBy("item_id", "words", "width", "best.at", "best.word")
+    return (best.groupBy("item_id", "words", "width", "at", "word")
             .agg(F.min("start").alias("first"), F.max("start").alias("last"))
             .select("word", "item_id", "width", "at", "first", "last",
                     _before(F.col("words"), F.col("at"), near).alias("before"),
@@ -80,12 +85,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, near_
 
     ``start`` to ``end`` are the document's words, from 0, that equal a run of
     whole windows of ``item_id``.  Where no window matches but at least
-    ``near_share`` of the item's words near the rarest one also stand near it
+    ``near_share`` of the item's words near one of its rarest also stand near it
     in the document, in any order, ``near`` is true and the span is NULL.
     The bare rows have no ``item_id``; they carry ``n_words`` of documents
     without a match.  Documents or items without words match nothing.
     """
-    index = written(rarest_terms(docs, benchmark, window))
+    index = written(rarest_terms(docs, benchmark, window, near_share))
     blocks = max(1, -(-index.count() // BLOCK))
     near = F.lit(window - 1)
     words = (docs.select("doc_id", text_id(F.col("text")).alias("text_id"), words_of(F.col("text")).alias("words"))
@@ -109,6 +114,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, near_
     found = F.col("low") <= F.col("high")
     return (hits.withColumn("low", low).withColumn("high", high)
             .withColumn("near", F.coalesce(~found & (met >= near_share * F.size(around)), F.lit(False)))
+            .filter(found | F.col("near") | (F.coalesce("position", F.lit(0)) == 0))
             .select("doc_id", "text_id", "n_words",
                     F.when(found | F.col("near"), F.col("item_id")).alias("item_id"), "near",
                     F.when(found, F.col("position") - F.col("at") + F.col("low")).alias("start"),
