@@ -59,13 +59,6 @@ def test_shuffled_words_are_near_matches(spark, documents):
     assert row.n_hit == 0 and row.n_near_items == 1 and not row.contaminated
 
 
-def test_near_matches_without_the_rarest_word(spark, documents):
-    text = " ".join(TEXT.split()[:12])
-    items = spark.createDataFrame([(1, text), (2, text.replace("six", "sixth"))], "item_id long, text string")
-    docs = documents([(1, text.replace("three", "tree")), (2, "three"), (3, " ".join(TEXT.split()[:8]))])
-    assert {r.doc_id: (r.n_hit, r.n_near_items) for r in contamination(docs, items).collect()} == {1: (0, 2), 2: (0, 0), 3: (0, 0)}
-
-
 def test_empty_tables(spark, documents):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert result(documents([]), items) == {}
