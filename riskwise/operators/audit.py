@@ -32,10 +32,13 @@ def field_change_audit(versions: DataFrame, key: str = "user_id", version_col: s
 
 
 def audit_export(audit: DataFrame, day, path: str | None = None) -> DataFrame:
-    """One day's changes, five columns, in change order; written as header CSV when a path is given."""
+    """One day's changes, five columns, in change order; written as header CSV when a path is given.
+
+    There may be several files; in order of their names they hold the changes in order.
+    """
     rows = (audit.filter(F.to_date("changed_at") == F.lit(str(day)).cast("date"))
             .orderBy("changed_at", "user_id", "field_order"))
     out = rows.select(*EXPORT_COLUMNS)
     if path is not None:
-        out.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+        out.write.mode("errorifexists").option("header", True).csv(path)
     return out
