@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwise.llm import (decontaminate, line_dedup, mixing, page_text, quality_classifier, quality_rules, secret_scan,
-                          similar_sets, token_counts, token_files)
-from riskwise.llm.common import read
+from riskwise.llm import (decontaminate, line_dedup, manifest, mixing, page_text, phrases, quality_classifier,
+                          quality_rules, repeated_spans, secret_scan, similar_sets, token_counts, token_files)
+from riskwise.llm.common import ascii_lower, read
 from riskwise.llm.labelled import held_out
 from riskwise.session import checkpoint_root
 
@@ -100,3 +100,33 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] < 3)
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest, proof and root of each document in the corpus's Merkle manifest.
+
+    To show that proofs catch changes, ``folded_root`` is worked out from a
+    document whose letters were lower-cased, for about a third of them.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    now = F.when(tampered, ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    leaves = read(spark, data_dir, "documents").select(
+        "doc_id", "lang", manifest.leaf_hash([*fields, "text"]).alias("leaf"), manifest.leaf_hash([*fields, now]).alias("now"))
+    proven = manifest.with_proofs(leaves, "lang", ["doc_id"])
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(F.array_join(manifest.siblings(F.col("proof")), ""), 256).alias("proof_sha256"),
+        manifest.folded_root(F.col("now"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes each document loses because they lie in passages that occur more than once."""
+    left = repeated_spans.remove_repeats(read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
