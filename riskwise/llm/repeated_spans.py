@@ -6,13 +6,13 @@ place as the last key, and a pair is repeated if the row before or after it is
 equal.  A hot passage therefore spreads over many ranges.  What is unique at
 one length is unique at every greater one and leaves; what is left goes on.
 
-1. ``length / 4``: only at starts that content picks.  Each window of
-   ``length`` bytes is stood for by its smallest quarter-length string, so
+1. ``length / 2``, only at starts that content picks.  Each window of
+   ``length`` bytes is stood for by its smallest half-length string, so
    consecutive windows share a row.  If all bytes that these windows cover
    occur elsewhere as well, all of them are repeated.
-2. ``length / 2`` and ``length``: where rows share the quarter but not all
-   bytes, each single start, by the names of its window's two halves, the
-   second at an offset of half the length.
+2. ``length``, where rows share the half but not all bytes: each single start,
+   by the names of its window's two halves, the second at an offset of half
+   the length.
 
 Matches never cross rows.  A NULL text is empty.  Rows that share a ``doc_id``
 are texts of their own; equal rows repeat each other.
@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskwise.functions.key_filter import mark_known_keys, with_known_keys
 from riskwise.llm.byte_names import SLICE, Names, mix
 from riskwise.llm.common import text_id, written
 
@@ -63,10 +64,10 @@ def _slices(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _picked(names: Names, length: int) -> np.ndarray:
-    """For each window of ``length`` bytes, the start of its smallest quarter-length string."""
-    quarter = names.of_all(length // 4)
+    """For each window of ``length`` bytes, the start of its smallest half-length string."""
+    half = names.of_all(length // 2)
     low = np.uint64(SLICE - 1)
-    least, span, width = quarter & ~low | np.arange(len(quarter), dtype=np.uint64), 1, length - length // 4 + 1
+    least, span, width = half & ~low | np.arange(len(half), dtype=np.uint64), 1, length - length // 2 + 1
     while 2 * span <= width:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     rest = width - span
@@ -74,7 +75,7 @@ def _picked(names: Names, length: int) -> np.ndarray:
 
 
 def named_runs(texts: list[bytes], length: int) -> pd.DataFrame:
-    """Runs of ``n`` windows that one quarter-length string stands for.
+    """Runs of ``n`` windows that one half-length string stands for.
 
     ``short`` names that string, ``long`` all bytes that the run's windows cover.
     """
@@ -90,7 +91,7 @@ def named_runs(texts: list[bytes], length: int) -> pd.DataFrame:
         piece = np.searchsorted(first, start, "right") - 1
         covered = mix(names.of(start, n + length - 1) + (picked - start).astype(np.uint64) * _MIXED)
         found.append(pd.DataFrame({"row": row[piece], "start": start - first[piece] + offset[piece], "n": n,
-                                   "short": names.of(picked, length // 4).view(np.int64), "long": covered.view(np.int64)}))
+                                   "short": names.of(picked, length // 2).view(np.int64), "long": covered.view(np.int64)}))
     return pd.concat(found, ignore_index=True)
 
 
@@ -156,11 +157,15 @@ def _compared(named: DataFrame) -> DataFrame:
     return found.filter("NOT edge").select(*_PLACE, "n", "whole", "border").union(edges)
 
 
-def _with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
-    """``docs`` with the list ``runs`` of its ``(start, n)``."""
-    lists = runs.groupBy(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text")).agg(
-        F.collect_list(F.struct("start", "n")).alias("runs"))
-    return docs.join(lists, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text")), how).drop("_doc", "_text")
+def _run_lists(runs: DataFrame) -> DataFrame:
+    """The ``(start, n)`` of each text as one list ``runs``."""
+    return written(runs.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
+
+
+def _with_runs(texts: DataFrame, lists: DataFrame, how: str = "inner") -> DataFrame:
+    """Texts with their list of runs."""
+    lists = lists.withColumnsRenamed({"doc_id": "_doc", "text_id": "_text"})
+    return texts.join(lists, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text")), how).drop("_doc", "_text")
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -179,7 +184,8 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield _placed(part, named_windows(list(part["data"]), list(part["runs"]), length))
 
     first = _compared(texts.mapInPandas(runs, _NAMED))
-    second = _compared(_with_runs(texts, first.filter("border"), "inner").mapInPandas(windows, _NAMED))
+    lists = _run_lists(first.filter("border"))
+    second = _compared(_with_runs(with_known_keys(texts, lists, ["doc_id", "text_id"]), lists).mapInPandas(windows, _NAMED))
     return first.union(second).filter("whole").select(*_PLACE, "n")
 
 
@@ -203,11 +209,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [(d, 0, 0) if r is None else _without(d, r, length) for d, r in zip(batch["data"], batch["runs"])]
+            left, removed, spans = zip(*((d, 0, 0) if r is None else _without(d, r, length) for d, r in zip(batch["data"], batch["runs"])))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": [len(d) for d in batch["data"]],
-                                "n_removed": [x[1] for x in out], "n_spans": [x[2] for x in out], "kept": [x[0] for x in out]})
+                                "n_removed": removed, "n_spans": spans, "kept": left})
 
     texts = docs.select("doc_id", text_id(F.col("text")).alias("text_id"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    return _with_runs(texts, repeated_windows(docs, length), "left").select("doc_id", "data", "runs").mapInPandas(
+    lists = _run_lists(repeated_windows(docs, length))
+    # only texts that may lose something have to move to their list
+    texts = mark_known_keys(texts, lists, ["doc_id", "text_id"], "known")
+    cut = _with_runs(texts.filter("known"), lists, "left").select("doc_id", "data", "runs").mapInPandas(
         kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    none = F.lit(0).cast("long")
+    return cut.union(texts.filter("NOT known").select("doc_id", F.length("data").cast("long"), none, none, "data"))
