@@ -118,11 +118,11 @@ def _placed(batch: pd.DataFrame, named: pd.DataFrame) -> pd.DataFrame:
     return named
 
 
-def _compared(named: DataFrame) -> DataFrame:
-    """Rows whose ``short`` name a neighbour in the sorted order shares.
+def _compared(named: DataFrame, borders: bool) -> DataFrame:
+    """Rows whose ``short`` and ``long`` names a neighbour in the sorted order shares (``whole``).
 
-    ``whole``: a neighbour also shares ``long``.  ``border``: one does not.
-    Each ``long`` name that is not alone under its ``short`` has such a border row.
+    With ``borders``, also those with a neighbour that shares only ``short``
+    (``border``); each ``long`` name not alone under its ``short`` has such a row.
     """
     keys = ["short", "long", *_PLACE]
 
@@ -142,7 +142,7 @@ def _compared(named: DataFrame) -> DataFrame:
                 rows[name] |= np.append(same, False) | np.append(False, same)
             last = rows.iloc[-1:]
             rows = rows.iloc[:-1]
-            yield rows[rows["whole"] | rows["border"] | rows["edge"]]
+            yield rows[rows["whole"] | rows["edge"] | (rows["border"] & borders)]
         if last is not None:
             yield last.assign(edge=True)
 
@@ -183,9 +183,9 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 part = batch.iloc[at:at + 500]
                 yield _placed(part, named_windows(list(part["data"]), list(part["runs"]), length))
 
-    first = _compared(texts.mapInPandas(runs, _NAMED))
+    first = _compared(texts.mapInPandas(runs, _NAMED), borders=True)
     lists = _run_lists(first.filter("border"))
-    second = _compared(_with_runs(with_known_keys(texts, lists, ["doc_id", "text_id"]), lists).mapInPandas(windows, _NAMED))
+    second = _compared(_with_runs(with_known_keys(texts, lists, ["doc_id", "text_id"]), lists).mapInPandas(windows, _NAMED), borders=False)
     return first.union(second).filter("whole").select(*_PLACE, "n")
 
 
