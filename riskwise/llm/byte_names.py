@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Longest slice of text that can be named at once.
-SLICE = 1 << 20
+SLICE = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from riskwise.functions.key_filter import mark_known_keys, with_known_keys
 from riskwise.llm.byte_names import SLICE, Names, mix
-from riskwise.llm.common import text_id, written
+from riskwise.llm.common import small_batches, text_id, written
 
 LENGTH = 200
 _PLACE = ["doc_id", "text_id", "start"]
@@ -174,14 +174,12 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.length("data") >= length)
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield _placed(batch, named_runs(list(batch["data"]), length))
+        for part in small_batches(batches):
+            yield _placed(part, named_runs(list(part["data"]), length))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                yield _placed(part, named_windows(list(part["data"]), list(part["runs"]), length))
+        for part in small_batches(batches):
+            yield _placed(part, named_windows(list(part["data"]), list(part["runs"]), length))
 
     first = _compared(texts.mapInPandas(runs, _NAMED), borders=True)
     lists = _run_lists(first.filter("border"))
@@ -208,7 +206,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``kept`` holds the other bytes; it is binary, as a character may be cut.
     """
     def kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             left, removed, spans = zip(*((d, 0, 0) if r is None else _without(d, r, length) for d, r in zip(batch["data"], batch["runs"])))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": [len(d) for d in batch["data"]],
                                 "n_removed": removed, "n_spans": spans, "kept": left})

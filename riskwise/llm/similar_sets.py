@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskwise.llm.common import written
+from riskwise.llm.common import small_batches, written
 from riskwise.llm.components import connected
 
 SHINGLE = 5
@@ -77,7 +77,7 @@ def _slot_counts(docs: DataFrame, bits: int) -> tuple[np.ndarray, np.ndarray]:
     shift = np.uint64(64 - bits)
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches, 1000):
             texts = {}
             for text in batch["text"]:
                 found = shingles(text)
@@ -136,7 +136,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         return n, a, b, alone, order[:prefix - alone].view(np.int64), found.view(np.int64)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches, 1000):
             out = pd.DataFrame([of_text(t) for t in batch["text"]],
                                columns=["n_shingles", "sign_a", "sign_b", "rank", "entries", "hashes"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
