@@ -13,10 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskwise.operators import (activity, chargebacks, fraud, funnel, lineage, maintenance,
-                                mart_tests, model, quality, signups, sync)
+from riskwise.operators import (activity, audit, chargebacks, fraud, funnel, lineage, maintenance,
+                                mart_tests, model, quality, signups, sync, versions)
 from riskwise.plans import activity_jobs, privacy_jobs, quality_jobs, signup_model, warehouse_builds
-from riskwise.session import warehouse_root
+from riskwise.session import checkpoint_root, warehouse_root
 from riskwise.sources.tables import Tables, table_path
 
 ERASURE_AS_OF = "2025-01-01 00:00:00"
@@ -614,3 +614,20 @@ def fraud_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return sync.sync_backlog(t.activity_logs, t.sync_control)
+
+
+# --------------------------------------------------------------------------- user records
+
+def field_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.field_change_audit(Tables(spark, data_dir).user_versions)
+
+
+def audit_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the changes of the busiest day."""
+    changes = field_change_audit(spark, data_dir)
+    day = audit.busiest_day(changes) or "2024-01-01"
+    return audit.audit_export(changes, day, f"{checkpoint_root(spark)}/exports/user_changes_{day}-{uuid.uuid4().hex}")
+
+
+def user_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.user_record_history(Tables(spark, data_dir).user_versions)

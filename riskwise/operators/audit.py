@@ -2,43 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-AUDITED_FIELDS = ["name", "email", "role"]
-AUDIT_COLUMNS = ["user_id", "changed_at", "changed_by", "field_changed", "old_value", "new_value"]
+from riskwise.operators.versions import FIELDS, with_previous
+
+AUDIT_COLUMNS = ["version_id", "user_id", "changed_at", "changed_by", "field_changed", "old_value", "new_value"]
 EXPORT_COLUMNS = ["user_id", "field_changed", "old_value", "new_value", "changed_at"]
 
 
-def field_change_audit(versions: DataFrame, key: str = "user_id", version_col: str = "updated_at",
-                       fields: list[str] = AUDITED_FIELDS, actor_col: str = "changed_by") -> DataFrame:
-    """One row per field whose value differs (NULL-safe) from the previous version.
+def changed_fields(versions: DataFrame) -> DataFrame:
+    """One row per field in which a version differs from its ``previous`` one (NULL equals NULL).
 
-    The first version of a record is an insert and yields no rows.  The
-    window is partitioned by record, and one record's versions are few.
+    A record's first version is its creation and changes nothing.
     """
-    w = Window.partitionBy(key).orderBy(version_col)
-    prev = versions.select(key, version_col, actor_col,
-                           *[F.col(f).cast("string").alias(f"new_{f}") for f in fields],
-                           *[F.lag(F.col(f).cast("string")).over(w).alias(f"old_{f}") for f in fields],
-                           F.lag(version_col).over(w).alias("_prev_version"))
-    changes = F.array(*[F.struct(F.lit(i).alias("field_order"), F.lit(f).alias("field_changed"),
-                                 F.col(f"old_{f}").alias("old_value"), F.col(f"new_{f}").alias("new_value"))
-                        for i, f in enumerate(fields)])
-    rows = prev.filter(F.col("_prev_version").isNotNull()).select(
-        F.col(key).alias("user_id"), F.col(version_col).alias("changed_at"),
-        F.col(actor_col).alias("changed_by"), F.inline(changes))
-    return rows.filter(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(*AUDIT_COLUMNS, "field_order")
+    pairs = F.array(*[F.struct(F.lit(f).alias("field_changed"), F.col("previous")[f].alias("old_value"),
+                               F.col(f).alias("new_value")) for f in FIELDS])
+    return (versions.filter("previous IS NOT NULL")
+            .select("version_id", "user_id", F.col("updated_at").alias("changed_at"), "changed_by", F.inline(pairs))
+            .filter("NOT old_value <=> new_value").select(AUDIT_COLUMNS))
+
+
+def field_change_audit(versions: DataFrame) -> DataFrame:
+    """Audit rows of all saved versions, each compared with the one before it."""
+    return changed_fields(with_previous(versions))
 
 
 def audit_export(audit: DataFrame, day, path: str | None = None) -> DataFrame:
-    """One day's changes, five columns, in change order; written as header CSV when a path is given.
+    """One day's changes, five columns in change order; written as header CSV when a path is given.
 
     There may be several files; in order of their names they hold the changes in order.
     """
+    place = F.array_position(F.array(*map(F.lit, FIELDS)), F.col("field_changed"))
     rows = (audit.filter(F.to_date("changed_at") == F.lit(str(day)).cast("date"))
-            .orderBy("changed_at", "user_id", "field_order"))
+            .orderBy("changed_at", "version_id", place))
     out = rows.select(*EXPORT_COLUMNS)
     if path is not None:
         out.write.mode("errorifexists").option("header", True).csv(path)
     return out
+
+
+def busiest_day(audit: DataFrame):
+    """The day with the most changes, the latest of several; None if nothing changed."""
+    row = (audit.groupBy(F.to_date("changed_at").alias("day")).count()
+           .orderBy(F.desc("count"), F.desc("day")).first())
+    return row and row["day"]

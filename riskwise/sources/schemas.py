@@ -102,7 +102,12 @@ PERSONAL_RECORDS = struct(
     "record_id bigint, system string, account_id bigint, name string, email string, phone string, "
     "address string, created_at timestamp_ntz")
 
+USER_VERSIONS = struct(
+    "version_id bigint, user_id bigint, name string, email string, role string, "
+    "updated_at timestamp_ntz, changed_by string")
+
 TABLES: dict[str, T.StructType] = {
+    "user_versions": USER_VERSIONS,
     "accounts": ACCOUNTS,
     "personal_records": PERSONAL_RECORDS,
     "sql_statements": SQL_STATEMENTS,

@@ -1,77 +1,109 @@
-"""Field-change audit rows emitted continuously as record versions arrive.
+"""Field-change audit kept current while versions of records arrive in any order.
 
-The state store keeps the last seen version of each record; every
-micro-batch compares a record's new versions (sorted by version time,
-stale ones ignored) with it and emits one row per changed field.  The
-audit rows go to Spark's file sink, which commits each batch once.
+The state store keeps every version of a record, split by day.  A version that
+arrives late takes its proper place: it is compared with the version before
+it, and the version after it is compared anew.  Only the days concerned are
+read.  Each comparison is appended with a revision number, and the newest
+revision of a version counts, so rows already emitted are corrected without
+being rewritten.
 """
 
 from __future__ import annotations
 
-import sys
+import json
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from riskwise.operators.audit import AUDITED_FIELDS
+from riskwise.operators.audit import changed_fields
+from riskwise.operators.versions import FIELDS
+from riskwise.sources.schemas import USER_VERSIONS
 from riskwise.streaming.common import DEFAULT_FILES_PER_TRIGGER, run_until_caught_up
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CHANGE_SCHEMA = ("user_id long, changed_at_us long, changed_by string, field_changed string, "
-                 "field_order int, old_value string, new_value string")
-STATE_SCHEMA = "version_us long, " + ", ".join(f"{f} string" for f in AUDITED_FIELDS)
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def _changes(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    last = state.get if state.exists else None
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.sort_values("version_us", kind="stable")
-    out = []
-    for row in pdf.itertuples(index=False):
-        version = int(row.version_us)
-        values = tuple(_none(getattr(row, f)) for f in AUDITED_FIELDS)
-        if last is not None and version <= last[0]:
-            continue
-        if last is not None:
-            for i, f in enumerate(AUDITED_FIELDS):
-                if last[1 + i] != values[i]:
-                    out.append((key[0], version, _none(row.changed_by), f, i, last[1 + i], values[i]))
-        last = (version, *values)
-    if last is not None:
-        state.update(last)
-    if out:
-        yield pd.DataFrame(out, columns=["user_id", "changed_at_us", "changed_by", "field_changed",
-                                         "field_order", "old_value", "new_value"])
-
-
-def run_field_audit(spark: SparkSession, landing: str, schema: T.StructType, target: str,
-                    checkpoint: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(landing))
-    rows = stream.select(F.col("user_id").cast("long").alias("user_id"),
-                         F.unix_micros(F.col("updated_at").cast("timestamp_ltz")).alias("version_us"),
-                         F.col("changed_by").cast("string").alias("changed_by"),
-                         *[F.col(f).cast("string").alias(f) for f in AUDITED_FIELDS])
-    changes = rows.groupBy("user_id").applyInPandasWithState(
-        _changes, outputStructType=CHANGE_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    run_until_caught_up(changes.writeStream.format("parquet").option("path", target)
-                        .option("checkpointLocation", checkpoint).outputMode("append")
-                        .queryName("field_audit"))
+DAY_US = 86_400_000_000
+COMPARED = ("user_id long, revision long, updated_us long, version_id long, changed_by string, name string, email string, "
+            "role string, previous struct<name string, email string, role string>")
+#: Keyed maps of state need this store.
+STORE = ("spark.sql.streaming.stateStore.providerClass",
+         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+class VersionOrder(StatefulProcessor):
+    """Versions of one record as ``[updated_us, version_id, changed_by, name, email, role]``, in order within each day."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.record = handle.getValueState("record", "revision long, days string")
+        self.versions = handle.getMapState("versions", "day int", "rows string")
+
+    def _day(self, day: int) -> list[list]:
+        return json.loads(self.versions.getValue((day,))[0])
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        revision, days = self.record.get() if self.record.exists() else (0, "[]")
+        revision, days = revision + 1, json.loads(days)
+        arrived: dict[int, list[list]] = {}
+        for batch in rows:
+            for row in batch[["updated_us", "version_id", "changed_by", *FIELDS]].itertuples(index=False):
+                version = [int(row[0]), int(row[1]), *(v if isinstance(v, str) else None for v in row[2:])]
+                arrived.setdefault(version[0] // DAY_US, []).append(version)
+        changed = {}
+        for day, new in arrived.items():
+            kept = {tuple(v[:2]): v for v in (self._day(day) if day in days else [])}
+            fresh = {tuple(v[:2]): v for v in new if tuple(v[:2]) not in kept}
+            if fresh:
+                if day not in days:
+                    insort(days, day)
+                order = sorted({**kept, **fresh}.items())
+                self.versions.updateValue((day,), (json.dumps([v for _, v in order]),))
+                changed[day] = [v for _, v in order], fresh.keys()
+        if not changed:
+            return
+        self.record.update((revision, json.dumps(days)))
+
+        compared = {}
+        for day, (order, fresh) in changed.items():
+            at = bisect_left(days, day)
+            before = self._day(days[at - 1])[-1] if at else None
+            for version in order:
+                if tuple(version[:2]) in fresh or (before and tuple(before[:2]) in fresh):
+                    compared[tuple(version[:2])] = version, before
+                before = version
+            if tuple(before[:2]) in fresh and at + 1 < len(days):
+                after = self._day(days[at + 1])[0]
+                compared[tuple(after[:2])] = after, before
+        found = pd.DataFrame([v for v, _ in compared.values()], columns=["updated_us", "version_id", "changed_by", *FIELDS])
+        found.insert(0, "user_id", key[0])
+        found.insert(1, "revision", revision)
+        yield found.assign(previous=[b and dict(zip(FIELDS, b[3:])) for _, b in compared.values()])
+
+    def close(self) -> None:
+        pass
+
+
+def run_field_audit(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
+    """Compare all versions that landed since the last run, and stop."""
+    stream = (spark.readStream.schema(USER_VERSIONS).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+              .withColumn("updated_us", F.unix_micros(F.col("updated_at").cast("timestamp_ltz"))))
+    compared = stream.groupBy("user_id").transformWithStateInPandas(
+        VersionOrder(), outputStructType=COMPARED, outputMode="Append", timeMode="None")
+    before = spark.conf.get(STORE[0])
+    spark.conf.set(*STORE)
+    try:
+        run_until_caught_up(compared.writeStream.format("parquet").option("path", target)
+                            .option("checkpointLocation", checkpoint).outputMode("append").queryName("field_audit"))
+    finally:
+        spark.conf.set(STORE[0], before)
 
 
 def audit_rows(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.schema(CHANGE_SCHEMA).parquet(target)
-    changed_at = F.timestamp_micros("changed_at_us").cast("timestamp_ntz")
-    return df.select("user_id", changed_at.alias("changed_at"), "changed_by", "field_changed",
-                     "old_value", "new_value", "field_order")
+    """Current audit rows: the newest comparison of each version."""
+    log = spark.read.schema(COMPARED).parquet(target)
+    newest = log.groupBy("user_id", "version_id").agg(F.max_by(
+        F.struct("updated_us", "changed_by", *FIELDS, "previous"), "revision").alias("v"))
+    return changed_fields(newest.select("user_id", "version_id", "v.*").withColumn(
+        "updated_at", F.timestamp_micros("updated_us").cast("timestamp_ntz")))
