@@ -71,8 +71,8 @@ def stg_fraud_labels(raw: DataFrame) -> DataFrame:
 def txn_features(stg_txns: DataFrame) -> DataFrame:
     """Velocity, time-of-day and amount-anomaly features per transaction row.
 
-    Velocity counts come from :func:`trailing_frames` (split by user and day,
-    so one very active user does not serialise the job).  The user's average
+    Velocity counts come from :func:`trailing_frames` (split by user and
+    minutes, so one very active user does not serialise the job).  The user's average
     amount is an aggregate joined back on ``user_id``; AQE broadcasts it while
     it is small and splits the hot user's partition when it is not.
     """

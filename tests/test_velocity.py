@@ -43,11 +43,12 @@ def _brute(rows):
     return out
 
 
-def test_trailing_frames_match_brute_force(spark):
+@pytest.mark.parametrize("slice_minutes", [1, 7, 10, 1440])
+def test_trailing_frames_match_brute_force(spark, slice_minutes):
     rows = _rows()
     df = spark.createDataFrame(rows, FRAUD_TRANSACTIONS).repartition(5)
     got = trailing_frames(df, "user_id", "created_at", "amount", {"1h": 3600, "24h": 86400}, "24h",
-                          ["transaction_id", "user_id", "created_at"]).collect()
+                          ["transaction_id", "user_id", "created_at"], slice_minutes).collect()
     expected = _brute(rows)
     assert len(got) == len(rows)
     for r in got:
