@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskwise.operators import (activity, audit, chargebacks, fraud, funnel, lineage, maintenance,
-                                mart_tests, model, quality, signups, sync, versions)
+                                mart_tests, model, monitoring, quality, signups, sync, versions)
 from riskwise.plans import activity_jobs, privacy_jobs, quality_jobs, signup_model, warehouse_builds
 from riskwise.session import checkpoint_root, warehouse_root
 from riskwise.sources.tables import Tables, table_path
@@ -631,3 +631,18 @@ def audit_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.user_record_history(Tables(spark, data_dir).user_versions)
+
+
+# --------------------------------------------------------------------------- monitoring
+
+def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that a change to each table of the statement log reaches."""
+    return lineage.lineage_impact(Tables(spark, data_dir).sql_statements)
+
+
+def signup_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.signup_feature_drift(_prepared(spark, data_dir))
+
+
+def signup_score_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.signup_score_monitoring(_prepared(spark, data_dir))

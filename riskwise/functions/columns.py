@@ -113,12 +113,9 @@ def normal_tail(col) -> Column:
     """
     x = as_col(col).cast("double")
     density = F.exp(-x * x / 2.0) / F.lit(math.sqrt(2.0 * math.pi))
-    series = F.lit(1.0)
-    for k in range(60, 0, -1):
-        series = F.lit(1.0) + series * x * x / F.lit(2.0 * k + 1.0)
-    fraction = x
-    for k in range(80, 0, -1):
-        fraction = x + F.lit(float(k)) / fraction
+    # loops over short sequences, as nested steps would make an expression of thousands of terms
+    series = F.aggregate(F.sequence(F.lit(60), F.lit(1)), F.lit(1.0), lambda s, k: F.lit(1.0) + s * x * x / (2.0 * k + 1.0))
+    fraction = F.aggregate(F.sequence(F.lit(80), F.lit(1)), x, lambda f, k: x + k / f)
     return F.when(x < 3, F.lit(0.5) - density * x * series).otherwise(density / fraction)
 
 

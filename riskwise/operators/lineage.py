@@ -8,9 +8,11 @@ documented heuristic, not a SQL parser).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskwise.sources.sinks import store_intermediate
+
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 ETL_TABLES = ["fraud_transactions", "fraud_users", "stage_recent_transactions", "value_tier_facts"]
 LINEAGE_LOG_SCHEMA = "step string, output_table string, input_tables string, statement string, logged_at timestamp_ntz"
@@ -66,7 +68,10 @@ def run_step(spark: SparkSession, sql: str, inputs: dict[str, DataFrame]) -> Dat
         view = f"{name}_{uuid.uuid4().hex[:12]}"
         df.createOrReplaceTempView(view)
         names[name] = view
-    return spark.sql(sql.format(**{n: names.get(n, n) for n in ETL_TABLES}))
+    result = spark.sql(sql.format(**{n: names.get(n, n) for n in ETL_TABLES}))
+    for view in names.values():
+        spark.catalog.dropTempView(view)
+    return result
 
 
 def recent_transaction_tables(transactions: DataFrame, users: DataFrame,
@@ -101,3 +106,37 @@ def table_lineage(statements: DataFrame, text_col: str = "statement") -> DataFra
     outs = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(OUTPUT_PATTERN), 1), F.lower))
     per = statements.select(F.explode(outs).alias("output_table"), ins.alias("_ins"))
     return per.select(F.explode("_ins").alias("input_table"), "output_table").distinct()
+
+
+_NAME = r"(?!(?:select|from|where)(?![a-z0-9_.]))([a-z_][a-z0-9_.]*)"
+READ_PATTERN = r"(?i)\b(?:from|join)\s+" + _NAME
+WRITE_PATTERN = r"(?i)\b(?:insert\s+into|create\s+(?:or\s+replace\s+)?table)\s+(?:if\s+not\s+exists\s+)?+" + _NAME
+
+
+def table_links(statements: DataFrame, text_col: str = "sql_text") -> DataFrame:
+    """Different ``source_table, affected_table`` pairs: a statement reads the one and writes the other."""
+    def names(pattern: str) -> Column:
+        return F.array_distinct(F.transform(F.regexp_extract_all(text_col, F.lit(pattern), 1), F.lower))
+
+    return (statements.select(names(READ_PATTERN).alias("read"), F.explode(names(WRITE_PATTERN)).alias("affected_table"))
+            .select(F.explode("read").alias("source_table"), "affected_table").distinct())
+
+
+def lineage_impact(statements: DataFrame, text_col: str = "sql_text") -> DataFrame:
+    """Every table that a change to a table reaches, with the fewest links that lead there.
+
+    Each round extends only the pairs that the round before found, by one
+    link, and drops those already known, so circles end.  Rounds are written,
+    so that none repeats the ones before it.
+    """
+    links = store_intermediate(table_links(statements, text_col), "lineage")
+    newest = known = links.withColumn("steps", F.lit(1))
+    steps = 1
+    while not newest.isEmpty():
+        steps += 1
+        further = links.withColumnsRenamed({"source_table": "by", "affected_table": "next"})
+        reached = (newest.join(further, F.col("affected_table") == F.col("by")).select("source_table", F.col("next").alias("affected_table"))
+                   .distinct().join(known, ["source_table", "affected_table"], "left_anti"))
+        newest = store_intermediate(reached.withColumn("steps", F.lit(steps)), "lineage")
+        known = known.union(newest)
+    return known

@@ -280,8 +280,8 @@ def composite_risk_scores(prepared: DataFrame) -> DataFrame:
     return _select(staged, composite_scores(f))
 
 
-def signup_features(prepared: DataFrame) -> DataFrame:
-    """user_id, the 41 features in model order, and is_fraud as 1/0/NULL."""
+def signup_features(prepared: DataFrame, key: str = "user_id") -> DataFrame:
+    """``key``, the 41 features in model order, and is_fraud as 1/0/NULL."""
     staged, f = _feature_stage(prepared)
     pool = {**f, **composite_scores(f)}
     for c in ["session_duration_seconds", "pages_viewed", "form_fill_time_seconds", "mouse_movements",
@@ -290,7 +290,7 @@ def signup_features(prepared: DataFrame) -> DataFrame:
         pool[c] = F.col(c)
     pool["has_profile_photo"] = int_flag(F.col("has_profile_photo"))
     label = F.when(F.col("is_fraud"), 1).when(~F.col("is_fraud"), 0).cast("int")
-    return staged.select("user_id", *[pool[n].alias(n) for n in FEATURES], label.alias("is_fraud"))
+    return staged.select(key, *[pool[n].alias(n) for n in FEATURES], label.alias("is_fraud"))
 
 
 # --------------------------------------------------------------------------- rule scoring

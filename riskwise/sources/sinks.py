@@ -11,9 +11,14 @@ local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from riskwise.session import checkpoint_root
+
+
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -193,6 +198,13 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return True
 
 
+def store_intermediate(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back, so that later steps start from files."""
+    path = f"{checkpoint_root(df.sparkSession)}/{job}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str, schema: T.StructType | None = None,
                 partition_by: list[str] | None = None) -> None:
     """Conform ``df`` to ``schema`` (if given) and append it to a Parquet table."""
