@@ -18,8 +18,8 @@ from riskwise.operators import maintenance as MT
 from riskwise.operators import sync as SY
 from riskwise.operators.activity import LOG_COLUMNS
 from riskwise.sources import schemas
-from riskwise.sources.sinks import (current_version, exists, publish_table, published_or_empty, read_published,
-                                    write_event_log, write_once)
+from riskwise.sources.sinks import (current_version, exists, read_published, replace_partitions, write_event_log,
+                                    write_once)
 
 BACKFILL_LOG_SCHEMA = ("run_id string, table_name string, chunk_no int, chunk_start date, "
                        "chunk_end date, rows_deleted bigint, rows_loaded bigint, status string, "
@@ -72,11 +72,22 @@ def sync_to_event_store(logs: DataFrame, raw_ledger: DataFrame, root: str, start
     return spark.createDataFrame([], schemas.ACTIVITY_LOGS) if already else copied
 
 
-def upsert_activity_logs(batch: DataFrame, root: str, name: str = "activity_logs_merged") -> DataFrame:
-    """Merge a batch into the keyed table at ``root`` and publish the result."""
+#: Ids per partition of the merged table.  Ids rise with time, so a batch touches few partitions.
+IDS_PER_PART = 1_000_000
+
+
+def upsert_activity_logs(batch: DataFrame, root: str, name: str = "activity_logs_merged",
+                         ids_per_part: int = IDS_PER_PART) -> DataFrame:
+    """Merge a batch into the keyed table at ``root``; only partitions with ids of the batch are rewritten."""
     spark = batch.sparkSession
-    target = published_or_empty(spark, root, name, schemas.ACTIVITY_LOGS)
-    publish_table(MT.upsert(target, batch.select(*LOG_COLUMNS)), root, name)
+    part = F.floor(F.col("id") / ids_per_part)
+    batch = batch.select(*LOG_COLUMNS)
+    if current_version(spark, root, name) is None:
+        replaced, target = None, spark.createDataFrame([], schemas.ACTIVITY_LOGS)
+    else:
+        replaced = [r[0] for r in batch.select(part).distinct().collect()]
+        target = read_published(spark, root, name, schemas.ACTIVITY_LOGS, replaced)
+    replace_partitions(MT.upsert(target, batch), root, name, part, replaced, within=["id"])
     return read_published(spark, root, name)
 
 
@@ -91,15 +102,17 @@ def managed_backfill(logs: DataFrame, raw_ledger: DataFrame, root: str,
     """Validated, chunked replacement of a date range of the synced copy.
 
     The copy is built from the earlier sync's rows on first use.  The run is
-    logged as ``in_progress`` per chunk, the new table state is published in
-    one atomic swap, and the chunks are then logged ``completed`` (or
-    ``failed`` when the swap raises).
+    logged as ``in_progress`` per chunk, the range's days are replaced in one
+    atomic swap while the files of all other days stay, and the chunks are then
+    logged ``completed`` (or ``failed`` when the swap raises).
     """
     spark = logs.sparkSession
     s, e = MT.validate_backfill_range(start, end, as_of)
+    day = F.to_date("created_at")
     if current_version(spark, root, table) is None:
-        publish_table(MT.synced_copy(logs, raw_ledger), root, table)
-    target = read_published(spark, root, table)
+        replace_partitions(MT.synced_copy(logs, raw_ledger), root, table, day, within=["created_at"])
+    days = [s + _dt.timedelta(days=i) for i in range((e - s).days + 1)]
+    target = read_published(spark, root, table, parts=days)
     plan = [tuple(r) for r in MT.backfill_plan(target, logs, s, e, chunk_days, as_of)
             .orderBy("chunk_no").collect()]
     run_id = f"{table}_{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
@@ -112,7 +125,8 @@ def managed_backfill(logs: DataFrame, raw_ledger: DataFrame, root: str,
 
     log("in_progress")
     try:
-        publish_table(MT.backfill_range(target, logs, s, e), root, table)
+        # the target holds only the days of the range, which all give way to the source's rows
+        replace_partitions(MT.backfill_range(target, logs, s, e), root, table, day, days, within=["created_at"])
     except Exception:
         log("failed")
         raise

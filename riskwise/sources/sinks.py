@@ -11,13 +11,17 @@ local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riskwise.session import checkpoint_root
 
+#: Ending of the file beside a version that lists the partitions it replaces.
+_PARTS = ".parts"
+
 
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -80,6 +84,12 @@ def _versions(spark: SparkSession, base: str) -> list[str]:
     return sorted(n for n in list_names(spark, base) if n.startswith("v") and n[1:].isdigit())
 
 
+def _next_version(spark: SparkSession, base: str) -> str:
+    """A name not used yet; what a failed write left has no ``_SUCCESS`` and is skipped by readers."""
+    used = [n.removesuffix(_PARTS)[1:] for n in list_names(spark, base)]
+    return f"v{max((int(n) for n in used if n.isdigit()), default=0) + 1:08d}"
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Highest committed version of a published table, or None."""
     base = table_dir(root, name)
@@ -97,9 +107,7 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     """
     spark = df.sparkSession
     base = table_dir(root, name)
-    # a version left by a failed write has no _SUCCESS and is skipped by readers
-    nxt = max([int(v[1:]) for v in _versions(spark, base)], default=0) + 1
-    path = f"{base}/v{nxt:08d}"
+    path = f"{base}/{_next_version(spark, base)}"
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
@@ -110,16 +118,57 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     return path
 
 
-def read_published(spark: SparkSession, root: str, name: str,
-                   schema: T.StructType | None = None) -> DataFrame:
-    """Read the current version of a published table."""
-    version = current_version(spark, root, name)
+def replace_partitions(df: DataFrame, root: str, name: str, part: Column, replaced: list | None = None,
+                       within: list[str] | None = None) -> str:
+    """Replace some partitions of a published table and leave the files of all others alone.
+
+    ``part`` names each row's partition, by a day or a number.  The new version
+    holds only the ``replaced`` partitions, also those that no row is left of;
+    without a list it is the whole table.  Readers take each partition from the
+    newest version that has it, so all of them change at one moment.  Rows are
+    ranged by partition and the columns ``within`` it, so a large partition is
+    written by several tasks.
+    """
+    spark = df.sparkSession
+    base = table_dir(root, name)
+    if replaced is not None and _parts_of(spark, base, current_version(spark, root, name)) is None:
+        raise ValueError(f"{name} has no partitions to replace under {root}")
+    version = _next_version(spark, base)
+    # readers look at this list only once the version itself has committed
+    write_text(spark, f"{base}/{version}{_PARTS}", json.dumps(
+        {"schema": df.schema.jsonValue(), "replaced": None if replaced is None else [str(p) for p in replaced]}))
+    (df.withColumn("_part", part.cast("string")).repartitionByRange("_part", *(within or [])).sortWithinPartitions("_part", *(within or []))
+     .write.mode("errorifexists").partitionBy("_part").parquet(f"{base}/{version}"))
+    return f"{base}/{version}"
+
+
+def _parts_of(spark: SparkSession, base: str, version: str | None) -> dict | None:
+    text = version and read_text(spark, f"{base}/{version}{_PARTS}")
+    return json.loads(text) if text else None
+
+
+def read_published(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
+                   parts: list | None = None) -> DataFrame:
+    """Read the current state of a published table, or only some of its partitions."""
+    base, version = table_dir(root, name), current_version(spark, root, name)
     if version is None:
         raise FileNotFoundError(f"table {name} has not been published under {root}")
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{table_dir(root, name)}/{version}")
+    newest = _parts_of(spark, base, version)
+    if newest is None:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(f"{base}/{version}")
+    schema = schema or T.StructType.fromJson(newest["schema"])
+    wanted, covered, paths = parts and {str(p) for p in parts}, set(), []
+    for version in reversed(_versions(spark, base)):
+        if not exists(spark, f"{base}/{version}/_SUCCESS"):
+            continue
+        found = {n.removeprefix("_part="): n for n in list_names(spark, f"{base}/{version}") if n.startswith("_part=")}
+        paths += [f"{base}/{version}/{n}" for p, n in found.items() if p not in covered and (parts is None or p in wanted)]
+        replaced = _parts_of(spark, base, version)["replaced"]
+        if replaced is None:
+            break
+        covered.update(replaced)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def published_or_empty(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
