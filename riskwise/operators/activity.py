@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskwise.functions import count_where, day, ts
+from riskwise.functions.key_filter import with_known_keys
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 LOG_COLUMNS = ["id", "user_id", "event_name", "event_type", "entity_id", "entity_type",
@@ -36,15 +37,15 @@ def latest_versions(logs: DataFrame, columns: list[str] | None = None) -> DataFr
 def latest_in_range(logs: DataFrame, columns: list[str], start: Column, end: Column | None = None) -> DataFrame:
     """Latest versions whose ``created_at`` lies in [start, end).
 
-    Such an id has a version in the range, so only ids with one are looked at:
-    the range is pushed to the scan that finds them, and the other rows leave
-    before versions are compared.
+    Such an id has a version in the range.  The range is pushed to the scan
+    that finds these ids, and by a bitmap of them nearly all other rows leave
+    before versions are moved and compared.  Those that slip through fall to
+    the last filter.
     """
     inside = F.col("created_at") >= start
     if end is not None:
         inside &= F.col("created_at") < end
-    ids = logs.filter(inside).select(F.col("id").alias("_id"))
-    some = logs.select(*columns).join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    some = with_known_keys(logs.select(*columns), logs.filter(inside), ["id"])
     return latest_versions(some, columns).filter(inside)
 
 

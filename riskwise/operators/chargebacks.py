@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskwise.functions import count_where, day, is_true, ratio
+from riskwise.functions.key_filter import with_known_keys
 
 DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2024-12-31"
@@ -131,11 +132,10 @@ def with_losses(stg_cb: DataFrame) -> DataFrame:
 def fct_chargebacks(stg_cb: DataFrame, stg_pay: DataFrame) -> DataFrame:
     """Chargeback fact with payment risk level and device, calendar parts and losses.
 
-    Few payments are charged back; the semi-join on their ids (broadcast while
-    they are few) keeps the rest off the shuffle.
+    Few payments are charged back; a bitmap of their ids keeps nearly all
+    others off the shuffle, however many there are.
     """
-    charged = stg_cb.select("transaction_id")
-    pay = stg_pay.join(charged, "transaction_id", "left_semi").select(
+    pay = with_known_keys(stg_pay, stg_cb, ["transaction_id"]).select(
         F.col("transaction_id").alias("_tid"), "country_risk_level", "device_type")
     j = with_losses(stg_cb).join(pay, F.col("transaction_id") == F.col("_tid"), "left")
     cbd = F.col("chargeback_date")
