@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskwise.functions import count_where, ratio
-from riskwise.operators.signups import FEATURES
+from riskwise.operators.signups import FEATURES, signup_features
 
 SCORE_BUCKETS = 65536
 SPLIT_BUCKETS = 4096
@@ -236,6 +236,12 @@ def model_scores(model, features: DataFrame, keep: list[str]) -> DataFrame:
     return out.select(*keep, vector_to_array("probability")[1].alias("score"))
 
 
+def with_model_scores(model, prepared: DataFrame) -> DataFrame:
+    """Prepared signups with their ``score``; each row travels through the model with its features."""
+    features = signup_features(prepared.select(F.struct("*").alias("row"), "*"), key="row")
+    return model_scores(model, features, ["row"]).select("row.*", "score")
+
+
 def feature_importances(model, model_name: str, spark, names: list[str] = FEATURES) -> DataFrame:
     """Importances of the 41 inputs ranked 1..41 (ties by name); top 15 flagged."""
     values = model.stages[-1].featureImportances.toArray().tolist()

@@ -89,14 +89,20 @@ def convert_to_usd(raw_json: Column, doc: Column, path: str,
     return F.coalesce(usd, F.lit(0.0)), missing
 
 
+def unreadable_details(details_json: DataFrame) -> DataFrame:
+    """Detail documents that are no valid JSON, such as cut-off responses."""
+    return details_json.filter(F.col("payload").isNotNull() & F.try_parse_json("payload").isNull())
+
+
 def partner_snapshot(records: DataFrame, details_json: DataFrame, as_of,
                      rates: dict[str, float] = FALLBACK_RATES_TO_USD) -> DataFrame:
     """Flattened partner rows: partner fields joined to their cleaned details.
 
     ``details_json`` has ``partner_id`` and ``payload`` (the detail document
-    as JSON text).
+    as JSON text).  A partner whose document can't be read is kept as one
+    without figures; :func:`unreadable_details` lists these documents.
     """
-    d = details_json.select("partner_id", "payload", F.parse_json("payload").alias("_doc"))
+    d = details_json.select("partner_id", "payload", F.try_parse_json("payload").alias("_doc"))
     doc, raw = F.col("_doc"), F.col("payload")
     signups = clean_number(doc, "$.referrals.signups")
     customers = clean_number(doc, "$.referrals.customers")

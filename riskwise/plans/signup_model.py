@@ -112,11 +112,9 @@ def score_with_model(prepared: DataFrame, registry: str) -> DataFrame:
     if found is None:
         rs = S.rule_score(prepared)
         return rs.select("user_id", "fraud_probability", F.lit("mock").alias("model_version"))
-    version, name, fitted = found
-    feats = S.signup_features(prepared)
-    return (M.model_scores(fitted, feats, ["user_id"])
-            .select("user_id", F.col("score").alias("fraud_probability"),
-                    F.lit(f"{name}_{version}").alias("model_version")))
+    version, _, fitted = found
+    return M.with_model_scores(fitted, prepared).select(
+        "user_id", F.col("score").alias("fraud_probability"), F.lit(version).alias("model_version"))
 
 
 def score_signups(raw_signups: DataFrame, registry: str, as_of=S.DEFAULT_AS_OF) -> DataFrame:
@@ -125,9 +123,8 @@ def score_signups(raw_signups: DataFrame, registry: str, as_of=S.DEFAULT_AS_OF)
     found = M.newest_model(prepared.sparkSession, registry)
     if found is None:
         return S.score_signups_with_rules(prepared, as_of)
-    scores = score_with_model(prepared, registry)
-    j = prepared.join(scores, "user_id")
-    return S.scored_records(j, F.col("fraud_probability"), F.col("model_version"), as_of)
+    version, _, fitted = found
+    return S.scored_records(M.with_model_scores(fitted, prepared), F.col("score"), F.lit(version), as_of)
 
 
 def run_scoring_job(raw_signups: DataFrame, out_root: str, registry: str,

@@ -13,14 +13,16 @@ def read_landing(spark: SparkSession, landing: str, schema: T.StructType,
     """Stream the Parquet files of ``landing`` in bounded micro-batches.
 
     Each row carries ``_arrival`` = (file name, row index), a stable identity
-    of the arrived row even when the same values arrive twice.
+    of the arrived row even when the same values arrive twice, and
+    ``_landed_at``, the time its file was written.
     """
     from pyspark.sql import functions as F
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(landing))
     return stream.select("*", F.concat_ws("#", F.col("_metadata.file_name"),
-                                          F.col("_metadata.row_index").cast("string")).alias("_arrival"))
+                                          F.col("_metadata.row_index").cast("string")).alias("_arrival"),
+                         F.col("_metadata.file_modification_time").alias("_landed_at"))
 
 
 def run_until_caught_up(writer, timeout_s: int | None = None) -> None:
