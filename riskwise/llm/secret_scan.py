@@ -7,7 +7,9 @@ context, trained on findings of the patterns, judges each of them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -58,7 +60,8 @@ def windows(text: str, start: int, end: int) -> list[bytes]:
     out = []
     for at in range(start, end, INSIDE):
         left, inside = text[max(0, at - BEFORE):at], text[at:min(end, at + INSIDE)]
-        right = text[min(end, at + INSIDE):][:AFTER] if at + INSIDE >= end else text[at + INSIDE:at + INSIDE + AFTER]
+        ends = min(end, at + INSIDE)
+        right = text[ends:ends + AFTER]
         out.append(b"".join(part.encode("latin-1", "replace").rjust(n, b"\0") if n == BEFORE
                             else part.encode("latin-1", "replace").ljust(n, b"\0")
                             for part, n in ((left, BEFORE), (inside, INSIDE), (right, AFTER))))
@@ -99,6 +102,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+class Taken:
+    """Tells in logarithmic time whether a string overlaps any of the given spans."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]) -> None:
+        ordered = sorted(spans)
+        self.starts, self.ends = [s[0] for s in ordered], list(accumulate((s[1] for s in ordered), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
 def fit(rows: list[bytes], labels: np.ndarray, recall: float = 0.95, epochs: int = 12) -> Network | None:
     """Train on labelled windows; every fifth of either label calibrates and sets the threshold.
 
@@ -151,10 +166,9 @@ def train(docs: DataFrame, documents: int = LEARNING_DOCS) -> Network | None:
         out = []
         for text in batch["text"]:
             text = text or ""
-            spans = pattern_spans(text)
+            taken = Taken(pattern_spans(text))
             for start, end in candidates(text):
-                known = any(a < end and start < b for a, b, _ in spans)
-                out += [(w, int(known)) for w in windows(text, start, end)[:1]]
+                out += [(w, int(taken.overlaps(start, end))) for w in windows(text, start, end)[:1]]
         return pd.DataFrame(out, columns=["chars", "label"]).drop_duplicates()
 
     found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -177,16 +191,16 @@ def scan(docs: DataFrame, network: Network | None) -> DataFrame:
             text = text or ""
             spans = pattern_spans(text)
             every.append(spans)
+            taken = Taken(spans)
             for start, end in candidates(text) if net else []:
-                if not any(a < end and start < b for a, b, _ in spans):
+                if not taken.overlaps(start, end):
                     pieces = windows(text, start, end)
                     rows += pieces
                     owner += [i] * len(pieces)
                     place += [(start, end, 3)] * len(pieces)
         if rows:
-            for k in np.flatnonzero(net.probability(rows) >= net.threshold):
-                if place[k] not in every[owner[k]]:
-                    every[owner[k]] = every[owner[k]] + [place[k]]
+            for i, span in {(owner[k], place[k]) for k in np.flatnonzero(net.probability(rows) >= net.threshold)}:
+                every[i].append(span)
         return pd.DataFrame({"doc_id": batch["doc_id"], "spans": [
             [{"start": a, "end": b, "kind": k} for a, b, k in sorted(s, key=lambda s: (s[0], s[2]))] for s in every]})
 

@@ -3,7 +3,7 @@
 import random
 import string
 
-from riskwise.llm.secret_scan import KINDS, candidates, fit, pattern_spans, scan, windows
+from riskwise.llm.secret_scan import KINDS, Taken, candidates, fit, pattern_spans, scan, windows
 
 
 def spans(text):
@@ -54,3 +54,22 @@ def test_scan_of_odd_rows(documents):
     got = scan(docs, None).collect()
     assert sorted(len(r.spans) for r in got) == [0, 0, 1, 1, 1]
     assert scan(documents([]), fit([], [])).count() == 0
+
+
+def test_overlaps_match_a_plain_search():
+    rng = random.Random(6)
+    for _ in range(200):
+        given = [(a, a + rng.randint(1, 9), 0) for a in rng.choices(range(60), k=rng.randrange(6))]
+        taken = Taken(given)
+        for start in range(60):
+            end = start + rng.randint(1, 5)
+            assert taken.overlaps(start, end) == any(a < end and start < b for a, b, _ in given)
+
+
+def test_a_text_of_very_many_hashes(documents):
+    # Made-up hashes; comparing each candidate with each match would take minutes.
+    rng = random.Random(7)
+    net = fit([windows(t, *candidates(t)[0])[0] for t, _ in made_up(rng, 400)], [y for _, y in made_up(rng, 400)])
+    text = " ".join(f"{rng.getrandbits(128):032x} Name-of-page-{i:05}" for i in range(100_000))
+    found = scan(documents([(1, text)]), net).first().spans
+    assert sum(s.kind == 2 for s in found) == 100_000
