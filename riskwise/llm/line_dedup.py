@@ -14,21 +14,19 @@ from pyspark.sql import functions as F
 
 from riskwise.llm.common import BLANKS, ascii_lower, text_id, written
 
+#: Lines whose keepers are sent to every task; all others are joined by hash.
+FREQUENT_LINES = 10_000
+
 
 def lines_of(text: Column) -> Column:
     """The text cut at line feeds; a NULL or empty text is one empty line."""
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def line_key(line: Column) -> Column:
-    """What makes two lines equal: trimmed of ASCII blanks, A-Z lower-cased."""
-    return ascii_lower(F.btrim(line, F.lit(BLANKS)))
-
-
 def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
     """Keep bitmaps of the documents that lose lines.
 
-    A line whose key has at least ``min_length`` code points and occurs in at
+    A line's key is the line with A-Z lower-cased, trimmed of ASCII blanks.  A line whose key has at least ``min_length`` code points and occurs in at
     least ``min_documents`` documents is dropped from all of them except the
     one with the largest ``doc_id``, which keeps every copy it has.
 
@@ -40,23 +38,28 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3)
     """
     lines = (
         docs.select("doc_id", text_id(F.col("text")).alias("text_id"),
-                    F.posexplode(lines_of(F.col("text"))).alias("position", "line"))
+                    F.posexplode(lines_of(ascii_lower(F.col("text")))).alias("position", "line"))
         .filter(F.length("line") >= min_length)
-        .withColumn("key", line_key(F.col("line")))
+        .withColumn("key", F.btrim("line", F.lit(BLANKS)))
         .filter(F.length("key") >= min_length)
         .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"),
                 "doc_id", "text_id", "position"))
     located = written(
         lines.repartitionByRange("h1", "h2", "doc_id", "text_id")
         .sortWithinPartitions("h1", "h2", "doc_id", "text_id", "position"))
-    shared = (
+    shared = written(
         located.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one"))
         .groupBy("h1", "h2").agg(F.count("*").alias("n_documents"), F.max("doc_id").alias("keeper"))
         .filter(F.col("n_documents") >= min_documents)
-        .select("h1", "h2", "keeper"))
+        .select("h1", "h2", "n_documents", "keeper"))
+    # rows of the most frequent lines stay where they are, so no task gets all rows of one line
+    frequent = shared.orderBy(F.desc("n_documents"), "h1", "h2").limit(FREQUENT_LINES).select(
+        "h1", "h2", F.struct("keeper").alias("found"))
+    marked = located.join(F.broadcast(frequent), ["h1", "h2"], "left")
+    kept_by = marked.filter("found IS NOT NULL").select(*located.columns, "found.keeper").unionByName(
+        marked.filter("found IS NULL").drop("found").join(shared.drop("n_documents"), ["h1", "h2"]))
     dropped = (
-        located.join(shared, ["h1", "h2"])
-        .filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+        kept_by.filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("doc_id", "text_id")
         .agg(F.array_sort(F.collect_set("position")).alias("gone")))
     return dropped.select("doc_id", "text_id", F.size("gone").alias("n_dropped"),

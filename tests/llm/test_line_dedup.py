@@ -3,6 +3,7 @@
 import string
 from collections import defaultdict
 
+from riskwise.llm import line_dedup
 from riskwise.llm.line_dedup import drop_shared_lines, keep_bitmaps
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -44,6 +45,12 @@ def test_matches_plain_version(documents):
     assert result(documents(ROWS)) == by_hand(ROWS)
 
 
+def test_frequent_and_other_lines_are_treated_alike(documents, monkeypatch):
+    monkeypatch.setattr(line_dedup, "FREQUENT_LINES", 1)
+    rows = ROWS + [(20 + i, f"{SHARED}\nheld by {i % 5} and by a few others") for i in range(25)]
+    assert result(documents(rows)) == by_hand(rows)
+
+
 def test_repeated_rows_count_as_one_document(documents):
     rows = [(1, SHARED), (1, SHARED), (2, SHARED)]
     assert result(documents(rows)) == by_hand(rows)
