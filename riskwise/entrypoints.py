@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskwise.operators import (activity, audit, chargebacks, fraud, funnel, lineage, maintenance,
-                                mart_tests, model, monitoring, quality, signups, sync, versions)
+                                mart_tests, model, monitoring, privacy, quality, signups, sync, versions)
 from riskwise.plans import activity_jobs, privacy_jobs, quality_jobs, signup_model, warehouse_builds
 from riskwise.session import checkpoint_root, warehouse_root
 from riskwise.sources.tables import Tables, table_path
@@ -646,3 +646,12 @@ def signup_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signup_score_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.signup_score_monitoring(_prepared(spark, data_dir))
+
+
+def signup_ip_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signups.signup_ip_velocity(Tables(spark, data_dir).signups)
+
+
+def erasure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return privacy.erasure_audit(t.accounts, t.personal_records)

@@ -79,3 +79,19 @@ def mark_anonymized(accounts: DataFrame, mapping: DataFrame, as_of, key: str = "
             "phone": F.lit(FIXED_PHONE), "address": F.lit(FIXED_ADDRESS)}
     return j.select(*[F.when(hit, repl[c].cast(accounts.schema[c].dataType)).otherwise(accounts[c]).alias(c)
                       if c in repl else accounts[c].alias(c) for c in accounts.columns])
+
+
+def erasure_audit(accounts: DataFrame, records: DataFrame) -> DataFrame:
+    """Personal fields still readable for accounts stamped as anonymised, per system; never the values themselves."""
+    masked = {
+        "name": (F.col("name") == "DELETED USER") | F.col("name").startswith("ANON_"),
+        "email": F.col("email").endswith("@anonymized.local"),
+        "phone": F.col("phone") == "000-000-0000",
+        "address": F.col("address") == "REDACTED",
+    }
+    exposed = F.array_compact(F.array(*[F.when((F.col(f) != "") & ~is_masked, F.lit(f)) for f, is_masked in masked.items()]))
+    erased = accounts.filter("anonymized_at IS NOT NULL").select("account_id", "anonymized_at")
+    held = accounts.filter("anonymized_at IS NOT NULL").select("account_id", F.lit("accounts").alias("system"), F.explode(exposed).alias("field"))
+    elsewhere = records.select("account_id", "system", F.explode(exposed).alias("field"))
+    return (held.unionByName(elsewhere).groupBy("account_id", "system", "field").agg(F.count("*").alias("exposed_rows"))
+            .join(erased, "account_id"))

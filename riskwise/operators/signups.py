@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwise.functions import int_flag, round_half_up, shannon_entropy, ts
+from riskwise.operators.velocity import trailing_frames
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
@@ -410,3 +411,17 @@ def scored_records(prepared: DataFrame, probability: Column, model_version: Colu
 def score_signups_with_rules(prepared: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Scored records from the rule score (model version ``mock``)."""
     return scored_records(prepared, rule_points(prepared) / F.lit(100.0), F.lit("mock"), as_of)
+
+
+def signup_ip_velocity(raw: DataFrame) -> DataFrame:
+    """Other signups from the same address in the 24 hours up to each one, counted from the signups themselves.
+
+    Signups at one instant count each other.  A missing address gives 0.
+    """
+    known = F.col("ip_address") != ""
+    counted = trailing_frames(raw.withColumn("_address", F.when(known, F.col("ip_address"))), key="_address", time_col="signup_timestamp",
+                              value_col="ip_signup_count_24h", frames={"24h": 86400}, sum_frame="24h",
+                              payload=["user_id", "signup_timestamp", "ip_address"])
+    others = F.when(known, F.col("txn_count_24h") - 1).otherwise(0).cast("int")
+    return counted.select("user_id", "signup_timestamp", "ip_address", others.alias("ip_signup_count_24h"),
+                          (others > 3).cast("int").alias("high_ip_velocity"))
