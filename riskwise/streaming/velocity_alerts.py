@@ -25,25 +25,35 @@ ALERT_COLUMNS = ["transaction_id", "user_id", "created_at", "txn_count_1h", "txn
                  "alert_1h", "alert_24h"]
 
 
+def _affected(new: DataFrame) -> DataFrame:
+    """``user_id, day, changed``: the days whose counts ``new`` rows may change, and those only read before them."""
+    after = F.array(*[F.struct(F.date_add("day", n).alias("day"), F.lit(n >= 0).alias("changed")) for n in (-1, 0, 1)])
+    return (new.select("user_id", "day").distinct().select("user_id", F.inline(after))
+            .groupBy("user_id", "day").agg(F.max("changed").alias("changed")))
+
+
+def _recount(arrived: DataFrame, new: DataFrame) -> DataFrame:
+    """Arrived rows whose counts ``new`` rows may change, with their counts.
+
+    A micro-batch may hold very many users, so their days are joined by a
+    shuffle and never gathered in one place.
+    """
+    days = [row.day for row in _affected(new.select(F.lit(0).alias("user_id"), "day").distinct()).collect() if row.day]
+    scope = arrived.filter(F.col("day").isin(days)).join(_affected(new).hint("merge"), ["user_id", "day"])
+    return trailing_frames(scope, key="user_id", time_col="created_at", value_col="amount",
+                           frames={"1h": 3600, "24h": 86400}, sum_frame="24h",
+                           payload=["_arrival", "transaction_id", "user_id", "created_at", "changed"]).filter("changed")
+
+
 def _process(root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.select("_arrival", "transaction_id", "user_id", "amount", "created_at",
                             F.to_date("created_at").alias("day"))
         write_once(rows, batch_dir(root, "arrived", batch_id), ["day"])
-        arrived = spark.read.parquet(f"{root}/arrived").filter(F.col("batch") <= batch_id)
-        new_days = rows.select("user_id", "day").distinct()
-        # rows of these (user, day) pairs may change; each needs its previous day as context
-        targets = new_days.unionByName(new_days.select("user_id", F.date_add("day", 1).alias("day"))).distinct()
-        needed = targets.unionByName(targets.select("user_id", F.date_sub("day", 1).alias("day"))).distinct()
-        # bounded by the rows of one micro-batch
-        scope = arrived.join(F.broadcast(needed), ["user_id", "day"], "left_semi")
-        counted = trailing_frames(scope, key="user_id", time_col="created_at", value_col="amount",
-                                  frames={"1h": 3600, "24h": 86400}, sum_frame="24h",
-                                  payload=["_arrival", "transaction_id", "user_id", "created_at"])
-        changed = (counted.withColumn("day", F.to_date("created_at"))
-                   .join(F.broadcast(targets), ["user_id", "day"], "left_semi"))
-        alerts = changed.filter((F.col("txn_count_1h") > 5) | (F.col("txn_count_24h") > 20)).select(
+        arrived = (batch.sparkSession.read.schema(f"{rows.drop('day').schema.toDDL()}, batch bigint, day date")
+                   .parquet(f"{root}/arrived").filter(F.col("batch") <= batch_id))
+        alerts = _recount(arrived, arrived.filter(F.col("batch") == batch_id)).filter(
+            (F.col("txn_count_1h") > 5) | (F.col("txn_count_24h") > 20)).select(
             "_arrival", "transaction_id", "user_id", "created_at", "txn_count_1h", "txn_count_24h",
             (F.col("txn_count_1h") > 5).alias("alert_1h"), (F.col("txn_count_24h") > 20).alias("alert_24h"),
             F.lit(batch_id).cast("bigint").alias("batch_id"))

@@ -76,6 +76,18 @@ def test_velocity_alerts_equal_batch_flags(spark, scratch, sf0001):
     assert _same(got, want)
 
 
+def test_velocity_alerts_gather_no_users_for_a_broadcast(spark, scratch, sf0001):
+    txns = read_table(spark, sf0001, "fraud_transactions")
+    ws = _ws(scratch, "alerts")
+    _land(txns, f"{ws}/landing", 2, ["_loaded_at"])
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "100")
+    try:
+        velocity_alerts.run_velocity_alerts(spark, f"{ws}/landing", f"{ws}/state", f"{ws}/ck", files_per_trigger=1)
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert velocity_alerts.current_alerts(spark, f"{ws}/state").count() > 0
+
+
 def test_signup_stream_equals_batch(spark, scratch, sf0001):
     raw = read_table(spark, sf0001, "signups")
     ws = _ws(scratch, "score")
