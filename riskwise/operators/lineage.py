@@ -122,6 +122,17 @@ def table_links(statements: DataFrame, text_col: str = "sql_text") -> DataFrame:
             .select(F.explode("read").alias("source_table"), "affected_table").distinct())
 
 
+def _further(newest: DataFrame, links: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs one link beyond the ``newest`` ones that aren't ``known`` yet.
+
+    Names compress so well that small files may hold very many pairs, so both
+    joins are told to shuffle: no side is gathered for a broadcast.
+    """
+    onward = links.select(F.col("source_table").alias("by"), F.col("affected_table").alias("next")).hint("merge")
+    return (newest.join(onward, F.col("affected_table") == F.col("by")).select("source_table", F.col("next").alias("affected_table"))
+            .distinct().join(known.hint("merge"), ["source_table", "affected_table"], "left_anti"))
+
+
 def lineage_impact(statements: DataFrame, text_col: str = "sql_text") -> DataFrame:
     """Every table that a change to a table reaches, with the fewest links that lead there.
 
@@ -134,9 +145,6 @@ def lineage_impact(statements: DataFrame, text_col: str = "sql_text") -> DataFra
     steps = 1
     while not newest.isEmpty():
         steps += 1
-        further = links.withColumnsRenamed({"source_table": "by", "affected_table": "next"})
-        reached = (newest.join(further, F.col("affected_table") == F.col("by")).select("source_table", F.col("next").alias("affected_table"))
-                   .distinct().join(known, ["source_table", "affected_table"], "left_anti"))
-        newest = store_intermediate(reached.withColumn("steps", F.lit(steps)), "lineage")
+        newest = store_intermediate(_further(newest, links, known).withColumn("steps", F.lit(steps)), "lineage")
         known = known.union(newest)
     return known

@@ -54,3 +54,12 @@ def test_equals_plain_search_over_the_log(spark, sf001):
 
 def test_empty_log(spark):
     assert result(spark.createDataFrame([], "sql_text string")) == []
+
+
+def test_pairs_are_not_gathered_for_a_broadcast(spark):
+    log = spark.createDataFrame([(t,) for t in LOG], "sql_text string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "100")
+    try:
+        assert result(log) == sorted(by_hand(LOG))
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
