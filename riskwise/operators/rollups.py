@@ -2,7 +2,7 @@
 and monthly campaign snapshots.
 
 The per-shop and per-day client loops of a row-store pipeline become one
-aggregate plus a generated date spine per shop (``sequence``), joined once.
+aggregate per shop, filled up from a generated date spine (``sequence``).
 """
 
 from __future__ import annotations
@@ -32,26 +32,26 @@ def integration_usage_daily(shops: DataFrame, orders: DataFrame, start, as_of) -
     each day from max(start, its creation day) to yesterday, zero-filled,
     plus any earlier day on which it has orders.
     """
-    s = active_shops(shops).select(
-        "shop_id", "account_id", "platform",
-        F.col("created_at").alias("integration_created_at"))
+    key = ["shop_id", "account_id"]
+    s = active_shops(shops).select(*key, "platform", F.col("created_at").alias("integration_created_at"))
     lo = day(start)
     today = F.to_date(ts(as_of))
     counts = (orders.filter((F.col("created_at") >= lo.cast("timestamp_ntz"))
                             & (F.col("created_at") < today.cast("timestamp_ntz")))
-              .groupBy("shop_id", "account_id", F.to_date("created_at").alias("day"))
+              .groupBy(*key, F.to_date("created_at").alias("day"))
               .agg(F.count(F.lit(1)).alias("orders_count")))
-    first = F.greatest(lo, F.to_date("integration_created_at"))
-    last = F.date_sub(today, 1)
-    spine = s.select("shop_id", "account_id",
-                     F.explode(F.when(first <= last, F.sequence(first, last))
-                               .otherwise(F.array().cast("array<date>"))).alias("day"))
-    matched = counts.join(s.select("shop_id", "account_id"), ["shop_id", "account_id"], "left_semi")
-    days = spine.unionByName(matched.select("shop_id", "account_id", "day")).distinct()
-    out = (days.join(matched, ["shop_id", "account_id", "day"], "left")
-           .join(s, ["shop_id", "account_id"]))
-    return out.select("day", "shop_id", "account_id", "platform", "integration_created_at",
-                      F.coalesce("orders_count", F.lit(0).cast("bigint")).alias("orders_count"))
+    # a shop's days stay together in one row and are spread out last, so nothing is joined or sorted per day
+    counted = counts.groupBy(*key).agg(F.collect_list(F.struct("day", "orders_count")).alias("counted"))
+    first, last = F.col("first"), F.date_sub(today, 1)
+    spine = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
+    found = F.coalesce("counted", F.array().cast("array<struct<day:date,orders_count:bigint>>"))
+    idle = F.transform(F.array_except(spine, found["day"]),
+                       lambda d: F.struct(d.alias("day"), F.lit(0).cast("bigint").alias("orders_count")))
+    days = (s.groupBy(*key).agg(F.min(F.greatest(lo, F.to_date("integration_created_at"))).alias("first"))
+            .join(counted, key, "left").select(*key, F.concat(found, idle).alias("days")))
+    # these few bytes become very many rows, hence as many tasks as for any shuffle
+    tasks = int(shops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return s.join(days, key).repartition(tasks).select("*", F.inline("days")).select(USAGE_COLUMNS)
 
 
 def top_shops(usage: DataFrame, as_of, k: int = 10, days: int = 30) -> DataFrame:
