@@ -1,59 +1,48 @@
 """Running event counts per day and name, kept current as the log streams in.
 
-Each id counts once, on the day and name of its latest version.  A
-state-store operator keyed by id keeps that latest version and emits a
--1 / +1 pair when a later version moves the id to another (day, name); the
-deltas of each micro-batch are then folded into the small counts table,
-written once per batch from the previous batch's table, so a replayed batch
-is never applied twice.
+Each id counts once, on the day and name of its latest version.  Every
+micro-batch stores the versions that it brought and looks up what was stored
+of the same ids before; where a later version moves an id to another (day,
+name), that is a -1 / +1 pair.  These deltas are then folded into the small
+counts table, written once per batch from the previous batch's table, so a
+replayed batch is never applied twice.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskwise.sources.schemas import ACTIVITY_LOGS
 from riskwise.sources.sinks import exists, list_names, write_once
 from riskwise.streaming.common import DEFAULT_FILES_PER_TRIGGER, batch_dir, read_landing, run_until_caught_up
 
-# the state function travels to the Python workers by value, so executors do
-# not need this package installed
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DELTA_SCHEMA = "day date, event_name string, delta long"
-STATE_SCHEMA = "upd long, day date, event_name string"
+VERSIONS_SCHEMA = "id long, updated_at timestamp_ntz, day date, event_name string, batch long"
 COUNTS_SCHEMA = "day date, event_name string, events long"
 
 
-def _latest_version(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one id; emit count moves when it changes."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        top = pdf.loc[pdf["upd"].idxmax()]
-        cand = (int(top["upd"]), top["day"], top["event_name"])
-        if best is None or cand[0] > best[0]:
-            best = cand
-    if best is None or best == old:
-        return
-    rows = []
-    if old is not None:
-        if (old[1], old[2]) == (best[1], best[2]):
-            state.update(best)
-            return
-        rows.append((old[1], old[2], -1))
-    rows.append((best[1], best[2], 1))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["day", "event_name", "delta"])
+def _moves(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Store the versions of a micro-batch and return the count moves that they cause."""
+    place = F.struct("day", "event_name")
+    newest = batch.groupBy("id").agg(F.max_by(F.struct("updated_at", "day", "event_name"), F.struct("updated_at")).alias("v"))
+    write_once(newest.select("id", "v.*"), batch_dir(root, "versions", batch_id))
+
+    stored = batch.sparkSession.read.schema(VERSIONS_SCHEMA).parquet(f"{root}/versions")
+    fresh = F.col("batch") == batch_id
+    # ids mostly grow, so files of earlier batches are skipped by the range of ids in their footers
+    ids = stored.filter(fresh).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.bool_or(F.col("id").isNull()).alias("none")).first()
+    met = F.col("id").between(ids["first"], ids["last"])
+    if ids["none"]:
+        met = F.coalesce(met, F.lit(True))
+    order = F.struct("updated_at", -F.col("batch"))
+    both = (stored.filter((F.col("batch") <= batch_id) & met).groupBy("id").agg(
+        F.bool_or(fresh).alias("met"), F.max_by(place, order).alias("now"),
+        F.max_by(F.when(~fresh, place), F.when(~fresh, order)).alias("before"))
+        .filter("met AND NOT now <=> before"))
+    return both.select(F.inline(F.array(
+        F.struct("before.day", "before.event_name", F.when(F.col("before").isNotNull(), -1).cast("long").alias("delta")),
+        F.struct("now.day", "now.event_name", F.lit(1).cast("long").alias("delta"))))).filter("delta IS NOT NULL")
 
 
 def _committed_counts(spark: SparkSession, root: str, before: int | None = None) -> str | None:
@@ -91,12 +80,9 @@ def run_event_counts(spark: SparkSession, landing: str, root: str, checkpoint: s
                      files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
     """Process every landed activity-log file and stop."""
     stream = read_landing(spark, landing, ACTIVITY_LOGS, files_per_trigger).select(
-        "id", F.unix_micros(F.col("updated_at").cast("timestamp_ltz")).alias("upd"),
-        F.to_date("created_at").alias("day"), "event_name")
-    moves = stream.groupBy("id").applyInPandasWithState(
-        _latest_version, outputStructType=DELTA_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout)
-    run_until_caught_up(moves.writeStream.outputMode("update").foreachBatch(_fold(root))
+        "id", "updated_at", F.to_date("created_at").alias("day"), "event_name")
+    fold = _fold(root)
+    run_until_caught_up(stream.writeStream.foreachBatch(lambda batch, n: fold(_moves(batch, root, n), n))
                         .option("checkpointLocation", checkpoint).queryName("event_counts"))
 
 

@@ -110,3 +110,21 @@ def test_replayed_count_batch_is_not_applied_twice(spark, scratch):
     fold(second, 1)
     got = {(r["event_name"], r["events"]) for r in event_counts.current_counts(spark, ws).collect()}
     assert got == {("login", 1), ("search", 1)}
+
+
+def test_count_moves_of_later_versions_need_no_python_per_id(spark, scratch, capsys):
+    ws, d = _ws(scratch, "moves"), dt.date(2024, 1, 1)
+    schema = "id long, updated_at timestamp_ntz, day date, event_name string"
+
+    def at(hour):
+        return dt.datetime(2024, 1, 1, hour)
+
+    first = event_counts._moves(spark.createDataFrame(
+        [(1, at(1), d, "login"), (1, at(3), d, "search"), (2, at(1), d, "login"), (3, at(1), d, "login")], schema), ws, 0)
+    assert sorted(tuple(r) for r in first.collect()) == [(d, "login", 1), (d, "login", 1), (d, "search", 1)]
+    moves = event_counts._moves(spark.createDataFrame(
+        [(1, at(2), d, "late"), (2, at(1), d, "login"), (3, at(5), d, "logout"), (4, at(1), d, "login")], schema), ws, 1)
+    assert sorted(tuple(r) for r in moves.collect()) == [(d, "login", -1), (d, "login", 1), (d, "logout", 1)]
+    moves.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
