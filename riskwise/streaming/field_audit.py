@@ -1,109 +1,64 @@
 """Field-change audit kept current while versions of records arrive in any order.
 
-The state store keeps every version of a record, split by day.  A version that
-arrives late takes its proper place: it is compared with the version before
-it, and the version after it is compared anew.  Only the days concerned are
-read.  Each comparison is appended with a revision number, and the newest
-revision of a version counts, so rows already emitted are corrected without
-being rewritten.
+Each micro-batch stores the versions that it brought and puts them among the
+stored versions of the same users.  A version that arrives late takes its
+proper place: it is compared with the version before it, and the version after
+it is compared anew.  Each comparison is appended with a revision number, and
+the newest revision of a version counts, so rows already emitted are corrected
+without being rewritten.
 """
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left, insort
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from riskwise.operators.audit import changed_fields
-from riskwise.operators.versions import FIELDS
+from riskwise.operators.versions import FIELDS, with_neighbour
 from riskwise.sources.schemas import USER_VERSIONS
-from riskwise.streaming.common import DEFAULT_FILES_PER_TRIGGER, run_until_caught_up
+from riskwise.sources.sinks import write_once
+from riskwise.streaming.common import DEFAULT_FILES_PER_TRIGGER, batch_dir, read_landing, run_until_caught_up
 
-DAY_US = 86_400_000_000
-COMPARED = ("user_id long, revision long, updated_us long, version_id long, changed_by string, name string, email string, "
+COLUMNS = ["user_id", "updated_at", "version_id", "changed_by", *FIELDS]
+COMPARED = ("user_id long, revision long, updated_at timestamp_ntz, version_id long, changed_by string, name string, email string, "
             "role string, previous struct<name string, email string, role string>")
-#: Keyed maps of state need this store.
-STORE = ("spark.sql.streaming.stateStore.providerClass",
-         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-
-
-class VersionOrder(StatefulProcessor):
-    """Versions of one record as ``[updated_us, version_id, changed_by, name, email, role]``, in order within each day."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.record = handle.getValueState("record", "revision long, days string")
-        self.versions = handle.getMapState("versions", "day int", "rows string")
 
-    def _day(self, day: int) -> list[list]:
-        return json.loads(self.versions.getValue((day,))[0])
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        revision, days = self.record.get() if self.record.exists() else (0, "[]")
-        revision, days = revision + 1, json.loads(days)
-        arrived: dict[int, list[list]] = {}
-        for batch in rows:
-            for row in batch[["updated_us", "version_id", "changed_by", *FIELDS]].itertuples(index=False):
-                version = [int(row[0]), int(row[1]), *(v if isinstance(v, str) else None for v in row[2:])]
-                arrived.setdefault(version[0] // DAY_US, []).append(version)
-        changed = {}
-        for day, new in arrived.items():
-            kept = {tuple(v[:2]): v for v in (self._day(day) if day in days else [])}
-            fresh = {tuple(v[:2]): v for v in new if tuple(v[:2]) not in kept}
-            if fresh:
-                if day not in days:
-                    insort(days, day)
-                order = sorted({**kept, **fresh}.items())
-                self.versions.updateValue((day,), (json.dumps([v for _, v in order]),))
-                changed[day] = [v for _, v in order], fresh.keys()
-        if not changed:
-            return
-        self.record.update((revision, json.dumps(days)))
+def _compared(stored: DataFrame, batch_id: int) -> DataFrame:
+    """Versions that arrived in a micro-batch or now follow one that did, each with the one before it."""
+    users = stored.filter(F.col("batch") == batch_id).select("user_id").distinct().hint("merge")
+    key, rest = COLUMNS[:3], [*COLUMNS[3:], "batch"]
+    # a version that arrives again changes nothing
+    versions = (stored.join(users, "user_id", "left_semi").groupBy(*key).agg(F.min_by(F.struct(*rest), "batch").alias("v"))
+                .select(*key, "v.*"))
+    before = F.col("previous")
+    return (with_neighbour(versions, F.struct(*FIELDS, "batch"), "previous", before=True)
+            .filter((F.col("batch") == batch_id) | (before["batch"] == batch_id))
+            .select(*COLUMNS, F.lit(batch_id).cast("long").alias("revision"),
+                    F.when(before.isNotNull(), F.struct(*[before[f].alias(f) for f in FIELDS])).alias("previous")))
 
-        compared = {}
-        for day, (order, fresh) in changed.items():
-            at = bisect_left(days, day)
-            before = self._day(days[at - 1])[-1] if at else None
-            for version in order:
-                if tuple(version[:2]) in fresh or (before and tuple(before[:2]) in fresh):
-                    compared[tuple(version[:2])] = version, before
-                before = version
-            if tuple(before[:2]) in fresh and at + 1 < len(days):
-                after = self._day(days[at + 1])[0]
-                compared[tuple(after[:2])] = after, before
-        found = pd.DataFrame([v for v, _ in compared.values()], columns=["updated_us", "version_id", "changed_by", *FIELDS])
-        found.insert(0, "user_id", key[0])
-        found.insert(1, "revision", revision)
-        yield found.assign(previous=[b and dict(zip(FIELDS, b[3:])) for _, b in compared.values()])
 
-    def close(self) -> None:
-        pass
+def _process(target: str):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*COLUMNS)
+        write_once(rows, batch_dir(target, "versions", batch_id))
+        stored = (batch.sparkSession.read.schema(f"{rows.schema.toDDL()}, batch long").parquet(f"{target}/versions")
+                  .filter(F.col("batch") <= batch_id))
+        write_once(_compared(stored, batch_id), batch_dir(target, "compared", batch_id))
+    return handle
 
 
 def run_field_audit(spark: SparkSession, landing: str, target: str, checkpoint: str,
                     files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> None:
     """Compare all versions that landed since the last run, and stop."""
-    stream = (spark.readStream.schema(USER_VERSIONS).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
-              .withColumn("updated_us", F.unix_micros(F.col("updated_at").cast("timestamp_ltz"))))
-    compared = stream.groupBy("user_id").transformWithStateInPandas(
-        VersionOrder(), outputStructType=COMPARED, outputMode="Append", timeMode="None")
-    before = spark.conf.get(STORE[0])
-    spark.conf.set(*STORE)
-    try:
-        run_until_caught_up(compared.writeStream.format("parquet").option("path", target)
-                            .option("checkpointLocation", checkpoint).outputMode("append").queryName("field_audit"))
-    finally:
-        spark.conf.set(STORE[0], before)
+    stream = read_landing(spark, landing, USER_VERSIONS, files_per_trigger)
+    run_until_caught_up(stream.writeStream.foreachBatch(_process(target))
+                        .option("checkpointLocation", checkpoint).queryName("field_audit"))
 
 
 def audit_rows(spark: SparkSession, target: str) -> DataFrame:
     """Current audit rows: the newest comparison of each version."""
-    log = spark.read.schema(COMPARED).parquet(target)
+    log = spark.read.schema(COMPARED).parquet(f"{target}/compared")
     newest = log.groupBy("user_id", "version_id").agg(F.max_by(
-        F.struct("updated_us", "changed_by", *FIELDS, "previous"), "revision").alias("v"))
-    return changed_fields(newest.select("user_id", "version_id", "v.*").withColumn(
-        "updated_at", F.timestamp_micros("updated_us").cast("timestamp_ntz")))
+        F.struct("updated_at", "changed_by", *FIELDS, "previous"), "revision").alias("v"))
+    return changed_fields(newest.select("user_id", "version_id", "v.*"))

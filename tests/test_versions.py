@@ -61,3 +61,12 @@ def test_stream_equals_batch_in_any_order(spark, scratch, sf0001):
     table = read_table(spark, sf0001, "user_versions")
     share = F.pmod(F.xxhash64("version_id"), F.lit(3))
     _stream_equals_batch(spark, scratch, table, [table.filter(share == i) for i in range(3)])
+
+
+def test_arrived_versions_are_compared_without_python_per_user(spark, capsys):
+    stored = spark.createDataFrame(VERSIONS, USER_VERSIONS).withColumn("batch", F.when(F.col("version_id") == 3, 1).otherwise(0).cast("long"))
+    found = field_audit._compared(stored, 1)
+    assert {(r.version_id, r.revision, r.previous.email) for r in found.collect()} == {(3, 1, "a@x.test"), (2, 1, "b@x.test")}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Python" not in plan and "Pandas" not in plan
