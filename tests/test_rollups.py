@@ -30,3 +30,8 @@ def test_days_are_spread_out_after_all_joins(spark, capsys):
     usage(spark).explain()
     plan = capsys.readouterr().out
     assert "Generate" in plan and plan.index("Generate") < plan.index("Join")
+
+
+def test_top_shops_count_days_and_orders(spark):
+    top = rollups.top_shops(usage(spark), "2024-03-04 05:00:00").collect()
+    assert [tuple(r) for r in top] == [(1, 1, "shopify", 6, 3), (2, 2, "woo", 0, 3)]
