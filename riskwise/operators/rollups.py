@@ -55,14 +55,19 @@ def integration_usage_daily(shops: DataFrame, orders: DataFrame, start, as_of) -
 
 
 def top_shops(usage: DataFrame, as_of, k: int = 10, days: int = 30) -> DataFrame:
-    """Top k shops and platforms by orders over the last ``days`` days of usage."""
-    since = F.date_sub(F.to_date(ts(as_of)), days)
-    agg = (usage.filter(F.col("day") >= since).groupBy("shop_id", "platform")
-           .agg(F.sum("orders_count").alias("total_orders"), F.count_distinct("day").alias("active_days")))
+    """Top k shops and platforms by orders over the last ``days`` days of usage.
+
+    Days are told apart only for the shops at the top, so no task holds every shop's days.
+    """
+    recent = usage.filter(F.col("day") >= F.date_sub(F.to_date(ts(as_of)), days))
     order = [F.desc("total_orders"), F.asc("shop_id"), F.asc("platform")]
-    top = agg.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "shop_id", "platform", "total_orders", "active_days")
+    top = (recent.groupBy("shop_id", "platform").agg(F.sum("orders_count").alias("total_orders"))
+           .orderBy(*order).limit(k))
+    same = F.col("u.shop_id").eqNullSafe(F.col("t.shop_id")) & F.col("u.platform").eqNullSafe(F.col("t.platform"))
+    found = (recent.alias("u").join(F.broadcast(top.alias("t")), same)
+             .groupBy("t.shop_id", "t.platform", "t.total_orders").agg(F.count_distinct("u.day").alias("active_days")))
+    return found.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                        "shop_id", "platform", "total_orders", "active_days")
 
 
 # --------------------------------------------------------------------------- sending

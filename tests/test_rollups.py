@@ -35,3 +35,12 @@ def test_days_are_spread_out_after_all_joins(spark, capsys):
 def test_top_shops_count_days_and_orders(spark):
     top = rollups.top_shops(usage(spark), "2024-03-04 05:00:00").collect()
     assert [tuple(r) for r in top] == [(1, 1, "shopify", 6, 3), (2, 2, "woo", 0, 3)]
+
+
+def test_days_are_told_apart_for_top_shops_only(spark):
+    days = spark.createDataFrame([(FIRST.date(), 1, None, 2), (FIRST.date(), 1, None, 1), (FIRST.date() + DAY, 2, "woo", 1)],
+                                 "day date, shop_id long, platform string, orders_count long")
+    top = rollups.top_shops(days, "2024-03-04 05:00:00", k=1)
+    plan = top._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and plan.index("count(distinct") < plan.index("Join")
+    assert [tuple(r) for r in top.collect()] == [(1, 1, None, 3, 1)]
