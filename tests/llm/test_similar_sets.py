@@ -3,7 +3,7 @@
 import random
 import string
 
-from riskwise.llm.similar_sets import one_of_each, similar_documents
+from riskwise.llm.similar_sets import _slot_rows, one_of_each, similar_documents
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -87,3 +87,8 @@ def test_near_copies_with_partly_equal_signatures(documents):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(1, f"{text} e57"), (2, f"{text} e112")]
     assert result(documents(rows)) == by_hand(rows) == {(1, 57, 1), (2, 57, 1)}
+
+
+def test_more_slots_do_not_mean_more_rows(documents):
+    docs = documents([(i, " ".join(f"w{i}x{k}" for k in range(5000))) for i in range(20)]).coalesce(1)
+    assert _slot_rows(docs, 20).count() == _slot_rows(docs, 28).count() == 512
