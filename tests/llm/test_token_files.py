@@ -43,6 +43,12 @@ def test_pieces_give_the_ids_of_whole_texts():
     assert [x.tolist() for x in cache.encode(TEXTS)] == [whole.encode(t, add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_a_word_is_encoded_once_whatever_mark_ends_it():
+    cache = WordCache(open(FILE, encoding="utf-8").read())
+    cache.encode(["A word, a word. A word! Which word?", "No word; one word..."])
+    assert [piece for piece in cache.known if "word" in piece] == [" word"]
+
+
 def by_hand(rows):
     whole, out, start = Tokenizer.from_file(FILE), [], 0
     for i, text in sorted(rows):
