@@ -69,6 +69,25 @@ def test_partners_come_from_the_whole_table(spark):
     assert texts == {i: f"Story {i}" for i in range(24)}
 
 
+def test_the_difference_decides_whether_an_article_is_the_main_text(spark):
+    page = ("<body><p>What this site is about, in more words than its stories have</p>"
+            "<article><p>Story {}</p><p>Free to share</p></article></body>")
+    pages = spark.createDataFrame([(i, f"http://b.example/n/{i}", page.format(i)) for i in range(6)],
+                                  "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert texts == {i: f"Story {i}\nFree to share" for i in range(6)}
+
+
+def test_copies_under_near_urls_keep_their_text(spark):
+    plain = "<body><p>Site name</p><p>Story {}</p></body>"
+    rows = [(1, "http://b.example/n/1", plain.format(1)), (2, "http://b.example/n/2?ref=1", plain.format(2)),
+            (3, "http://b.example/n/2?ref=2", plain.format(2)), (4, "http://b.example/n/3", plain.format(3)),
+            (5, "http://c.example/1", plain.format(5)), (6, "http://c.example/2", plain.format(5))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert texts == {1: "Story 1", 2: "Story 2", 3: "Story 2", 4: "Story 3", 5: "Site name\nStory 5", 6: "Site name\nStory 5"}
+
+
 def test_unclosed_markup():
     assert text_lines("<p>a<b>b<p>c</i>d &lt;e <!-- x --> f") == [("ab", False), ("cd <e f", False)]
 
